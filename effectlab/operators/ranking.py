@@ -51,13 +51,12 @@ def rank_ranges(df: DataFrame, value: str, by: Sequence[str] = (), blocks: int |
     )
     totals = blocked.groupBy("_blk", *by).agg(F.sum("_cnt").alias("_blk_n"))
     before = F.sum("_blk_n").over(_window(by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = materialize(
-        totals.select(
-            "_blk",
-            *by,
-            F.coalesce(before, F.lit(0)).alias("_before"),
-            F.sum("_blk_n").over(_window(by)).alias("_n"),
-        )
+    # At most (blocks + groups) rows, read from the materialised blocks.
+    offsets = totals.select(
+        "_blk",
+        *by,
+        F.coalesce(before, F.lit(0)).alias("_before"),
+        F.sum("_blk_n").over(_window(by)).alias("_n"),
     )
     ranked = null_safe_join(blocked, offsets, ["_blk", *by], how="inner")
     within = F.sum("_cnt").over(

@@ -57,7 +57,7 @@ def loess(
     by_grid = Window.partitionBy(SERIES, "grid_index")
     pairs = pairs.withColumn("_rank", F.row_number().over(by_grid.orderBy("_d")))
     pairs = pairs.withColumn("_h", F.max(F.when(F.col("_rank") == F.col("_q"), F.col("_d"))).over(by_grid))
-    u = (F.col("_x") - F.col("_x0")) / F.col("_h")
+    u = F.try_divide(F.col("_x") - F.col("_x0"), F.col("_h"))
     w = F.when(F.abs(u) < 1, F.pow(1 - F.pow(F.abs(u), 3), 3)).otherwise(F.lit(0.0))
     pairs = pairs.withColumn("_u", u).withColumn("_w", w)
     uu, ww, yy = F.col("_u"), F.col("_w"), F.col("_y")
@@ -75,11 +75,11 @@ def loess(
     det0 = _det3(t[0], s[1], s[2], t[1], s[2], s[3], t[2], s[3], s[4])
     scale = F.abs(s[0] * s[2] * s[4])
     solvable = (F.col("_n") >= 3) & (F.col("_h") > 0) & (F.abs(det) > F.lit(1e-12) * scale)
-    fit = F.when(solvable, det0 / det)
+    fit = F.when(solvable, F.try_divide(det0, det))
     # First row of the inverse moment matrix (it is symmetric): cofactors / det.
-    a0 = (s[2] * s[4] - s[3] * s[3]) / det
-    a1 = -(s[1] * s[4] - s[2] * s[3]) / det
-    a2 = (s[1] * s[3] - s[2] * s[2]) / det
+    a0 = F.try_divide(s[2] * s[4] - s[3] * s[3], det)
+    a1 = F.try_divide(-(s[1] * s[4] - s[2] * s[3]), det)
+    a2 = F.try_divide(s[1] * s[3] - s[2] * s[2], det)
     wq = [F.col(f"_w{k}") for k in range(5)]
     norm2 = (
         a0 * a0 * wq[0]
@@ -99,7 +99,7 @@ def loess(
     # Residual scale: the grid fit interpolated linearly to each point.
     left = fitted.select(SERIES, F.col("grid_index").alias("_i"), F.col("fit").alias("_f0"))
     right = fitted.select(SERIES, (F.col("grid_index") - 1).alias("_i"), F.col("fit").alias("_f1"))
-    pos = (F.col("_x") - F.col("_min")) / F.when(step > 0, step)
+    pos = F.try_divide(F.col("_x") - F.col("_min"), F.when(step > 0, step))
     located = pts.join(stats, SERIES).withColumn(
         "_i", F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(grid - 2)).cast("int")
     ).withColumn("_t", F.coalesce(pos - F.col("_i"), F.lit(0.0)))

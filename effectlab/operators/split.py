@@ -24,10 +24,10 @@ from effectlab.operators.ranking import exact_quantiles, first_k_by_hash, hash_b
 
 def cut_points(df: DataFrame, target: str) -> list[float]:
     """Distinct quartiles of ``target`` that are greater than its minimum."""
-    q = exact_quantiles(df, target).first()
-    low = df.agg(F.min(target)).first()[0]
-    if q is None or low is None:
+    q = exact_quantiles(df, target, {"low": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75}).first()
+    if q is None or q["low"] is None:
         return []
+    low = q["low"]
     return sorted({q[name] for name in ("q1", "median", "q3") if q[name] > low})
 
 

@@ -56,14 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back, cutting its lineage.
 
-    Used for tables that later steps read several times (clean rows, cells,
-    effect tables), so a lost executor recomputes from the checkpoint and
-    not from the raw scan.
+    Used for tables that later steps read several times (clean rows, the
+    split, cells, effect tables): the plan runs once, a lost executor
+    recomputes from the written files rather than from the raw scan, and
+    later reads still get column pruning and filter push-down.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = output_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_folder(spark: SparkSession, job: str) -> str:

@@ -76,8 +76,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parsed_fields(classified: DataFrame) -> DataFrame:
     """The data lines as 21 trimmed text fields; empty fields are null."""
-    cols = [blank_to_null(csvf.unquote(F.col("fields")[i])).alias(name) for i, name in enumerate(SALE_FIELDS)]
-    return classified.where(F.col("kind") == "data").select("file_name", "line_no", *cols)
+    # One lambda over the array keeps the generated code small for 21 fields.
+    values = F.transform(F.col("fields"), lambda raw: blank_to_null(csvf.unquote(raw)))
+    data = classified.where(F.col("kind") == "data").select("file_name", "line_no", values.alias("_v"))
+    return data.select("file_name", "line_no", *[F.col("_v")[i].alias(name) for i, name in enumerate(SALE_FIELDS)])
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
