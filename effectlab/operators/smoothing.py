@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from effectlab.session import checked_broadcast, materialize
+
 SERIES = "_series"
 
 
@@ -40,10 +42,14 @@ def loess(
     z: float = 1.96,
 ) -> DataFrame:
     """``[series,] grid_index, x, fit, lower, upper`` for each grid point."""
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        (F.col(series) if series else F.lit(0)).alias(SERIES),
-        F.col(x).cast("double").alias("_x"),
-        F.col(y).cast("double").alias("_y"),
+    # The points are read by the pairs, the scale and the stats: materialise
+    # them once so the table behind them is aggregated once.
+    pts = materialize(
+        points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+            (F.col(series) if series else F.lit(0)).alias(SERIES),
+            F.col(x).cast("double").alias("_x"),
+            F.col(y).cast("double").alias("_y"),
+        )
     )
     stats = pts.groupBy(SERIES).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max")
@@ -53,7 +59,9 @@ def loess(
         "*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index")
     ).withColumn("_x0", F.col("_min") + F.col("grid_index") * step)
 
-    pairs = grid_pts.join(pts, SERIES).withColumn("_d", F.abs(F.col("_x") - F.col("_x0")))
+    # The grid has ``grid`` rows per series and is broadcast (after a size
+    # check), so the pairs are built where the points are, not in one task.
+    pairs = pts.join(checked_broadcast(grid_pts), SERIES).withColumn("_d", F.abs(F.col("_x") - F.col("_x0")))
     by_grid = Window.partitionBy(SERIES, "grid_index")
     pairs = pairs.withColumn("_rank", F.row_number().over(by_grid.orderBy("_d")))
     pairs = pairs.withColumn("_h", F.max(F.when(F.col("_rank") == F.col("_q"), F.col("_d"))).over(by_grid))
@@ -100,11 +108,13 @@ def loess(
     left = fitted.select(SERIES, F.col("grid_index").alias("_i"), F.col("fit").alias("_f0"))
     right = fitted.select(SERIES, (F.col("grid_index") - 1).alias("_i"), F.col("fit").alias("_f1"))
     pos = F.try_divide(F.col("_x") - F.col("_min"), F.when(step > 0, step))
-    located = pts.join(stats, SERIES).withColumn(
+    located = pts.join(checked_broadcast(stats), SERIES).withColumn(
         "_i", F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(grid - 2)).cast("int")
     ).withColumn("_t", F.coalesce(pos - F.col("_i"), F.lit(0.0)))
     located = located.withColumn("_i", F.coalesce(F.col("_i"), F.lit(0)))
-    interp = located.join(left, [SERIES, "_i"], "left").join(right, [SERIES, "_i"], "left")
+    interp = located.join(checked_broadcast(left), [SERIES, "_i"], "left").join(
+        checked_broadcast(right), [SERIES, "_i"], "left"
+    )
     resid = F.col("_y") - (F.col("_f0") * (1 - F.col("_t")) + F.coalesce(F.col("_f1"), F.col("_f0")) * F.col("_t"))
     enp = 3.0 / span
     scale_s = interp.groupBy(SERIES).agg(
