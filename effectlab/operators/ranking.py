@@ -17,7 +17,8 @@ order statistics, position ``(n - 1) p`` from 0), per group or overall:
 ``first_k_by_hash`` selects, per group, the ``k`` rows that come first in
 ``(hash, key)`` order — the same rows a window ``row_number() <= k`` would
 select — by counting rows per hash-prefix bucket and ranking only the rows
-of the one bucket that straddles the cut. Everything else is map-side.
+of the one bucket that straddles the cut. The flag itself is a map-side
+expression plus a broadcast lookup of the few chosen rows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectlab.operators.joins import null_safe_join
-from effectlab.session import materialize, shuffle_partitions
+from effectlab.session import checked_broadcast, materialize, shuffle_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -98,11 +99,16 @@ def exact_quantiles(
     return out.select(*cols)
 
 
-def hash_bucket_digits(n_rows: int, bucket_rows: int = 20_000) -> int:
-    """Hex digits of hash prefix so an average bucket holds ~``bucket_rows``."""
-    if n_rows <= bucket_rows:
+def hash_bucket_digits(n_rows: int) -> int:
+    """Hex digits of hash prefix for ``n_rows`` rows in a group.
+
+    About ``sqrt(n)`` buckets of about ``sqrt(n)`` rows: the running count
+    over buckets and the ranking inside the cut bucket then both stay near
+    ``sqrt(n)`` rows per group (160,000 at 2.5e10 rows).
+    """
+    if n_rows <= 1:
         return 1
-    return max(1, min(12, math.ceil(math.log(n_rows / bucket_rows, 16))))
+    return max(1, min(12, math.ceil(math.log(n_rows, 16) / 2)))
 
 
 def first_k_by_hash(
@@ -119,9 +125,14 @@ def first_k_by_hash(
 
     ``hash_col`` must be lower-case hex text, uniform over its prefix (such as
     an MD5), so the buckets of its first ``digits`` hex digits are balanced.
-    ``k`` maps each group value to its count and is small (one entry per
-    group). Rows are shuffled only for the single bucket per group that holds
-    the cut.
+    ``key`` must be unique. ``k`` maps each group value to its count and is
+    small (one entry per group).
+
+    Rows are counted per (group, bucket); the running count finds the bucket
+    that holds each group's cut. Rows in earlier buckets are flagged by a
+    comparison, and only the rows of the cut bucket are ranked; the chosen
+    ones are joined back with a size-checked broadcast. No full table is
+    shuffled or rewritten.
     """
     bucket = F.conv(F.substr(F.col(hash_col), F.lit(1), F.lit(digits)), 16, 10).cast("long")
     tagged = df.withColumn("_bucket", bucket)
@@ -130,7 +141,8 @@ def first_k_by_hash(
     for g, kg in k.items():
         k_expr = F.when(F.col(group) == F.lit(g), F.lit(int(kg))).otherwise(k_expr)
     cum = F.sum("_cnt").over(Window.partitionBy(group).orderBy("_bucket"))
-    # The bucket where the running count first reaches k, and the rows before it.
+    # The bucket where the running count first reaches k, and how many of its
+    # rows are still needed: one row per group.
     cuts = (
         counts.withColumn("_k", k_expr)
         .withColumn("_cum", cum)
@@ -144,8 +156,13 @@ def first_k_by_hash(
         is_g = F.col(group) == F.lit(row[group])
         cut_bucket = F.when(is_g, F.lit(int(row["_cut"]))).otherwise(cut_bucket)
         take = F.when(is_g, F.lit(int(row["_take"]))).otherwise(take)
-    tagged = tagged.withColumn("_cut", cut_bucket).withColumn("_take", take)
-    outside = tagged.where(F.col("_bucket") != F.col("_cut")).withColumn(flag, F.col("_bucket") < F.col("_cut"))
     rank = F.row_number().over(Window.partitionBy(group).orderBy(hash_col, key))
-    inside = tagged.where(F.col("_bucket") == F.col("_cut")).withColumn(flag, rank <= F.col("_take"))
-    return outside.unionByName(inside).drop("_bucket", "_cut", "_take")
+    chosen = materialize(
+        tagged.where(F.col("_bucket") == cut_bucket)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") <= take)
+        .select(key, F.lit(True).alias("_chosen"))
+    )
+    out = tagged.join(checked_broadcast(chosen), key, "left")
+    picked = (F.col("_bucket") < cut_bucket) | ((F.col("_bucket") == cut_bucket) & F.col("_chosen").isNotNull())
+    return out.withColumn(flag, picked).drop("_bucket", "_chosen")

@@ -1,9 +1,10 @@
 """Shared, materialised inputs of the sale jobs.
 
-Cleaning and the holdout are computed once per session and input folder and
-materialised to the checkpoint folder; every profile and model reads those
-tables instead of re-parsing the raw rows. The same holds for the cell
-tables and fitted effects of the model jobs.
+The clean rows are computed once per session and input folder and
+materialised to the checkpoint folder; the holdout is a map-side view of
+them. Every profile and model reads these instead of re-parsing the raw
+rows. The cell tables and fitted effects of the model jobs are materialised
+the same way.
 """
 
 from __future__ import annotations
@@ -59,14 +60,13 @@ def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows with ``stratum`` and ``is_validation``."""
+    """Clean rows with ``stratum`` and ``is_validation``: a map-side view of
+    the materialised clean rows."""
     return _memo(
         spark,
         folder,
         "split",
-        lambda: materialize(
-            stratified_split(clean_rows(spark, folder), fraction=HOLDOUT_FRACTION, seed=HOLDOUT_SEED)
-        ),
+        lambda: stratified_split(clean_rows(spark, folder), fraction=HOLDOUT_FRACTION, seed=HOLDOUT_SEED),
     )
 
 

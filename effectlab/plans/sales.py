@@ -146,11 +146,29 @@ def score_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ data checks
 
 
+def sale_fields_digest(fields: list[str]) -> F.Column:
+    """SHA-256 of an unambiguous encoding of the raw fields.
+
+    Each field is written as ``N`` when null, else ``S<length>:<text>``, so
+    two rows have the same encoding exactly when every field is equal (case
+    and spaces included, nulls equal). Grouping by the 32-byte digest instead
+    of the 21 texts keeps the shuffle small; two different rows could share a
+    group only through a SHA-256 collision.
+    """
+    parts = [
+        F.when(F.col(c).isNull(), F.lit("N")).otherwise(
+            F.concat(F.lit("S"), F.length(c).cast("string"), F.lit(":"), F.col(c))
+        )
+        for c in fields
+    ]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def repeated_sale_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of raw rows identical in all 21 sale fields (two or more)."""
     raw = sale_records(spark, folder)
     return (
-        raw.groupBy(*SALE_FIELDS)
+        raw.groupBy(sale_fields_digest(SALE_FIELDS).alias("_digest"))
         .agg(
             F.min("record_id").alias("first_record_id"),
             F.count(F.lit(1)).alias("n"),
@@ -171,13 +189,17 @@ def unknown_building_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_unseen_levels(spark: SparkSession, folder: str) -> DataFrame:
-    """Levels of each model factor seen in validation but never in training."""
-    train = prep.training_rows(spark, folder)
-    val = prep.validation_rows(spark, folder)
+    """Levels of each model factor seen in validation but never in training.
+
+    Read from the cell tables of the models (one row per combination of
+    levels with its row count), not from the rows.
+    """
+    m = prep.models(spark, folder)
+    train, val = m.train_cells(), m.validation_cells()
     parts = []
     for f in NESTED_FACTORS:
         seen = train.select(f).distinct()
-        val_levels = val.groupBy(f).agg(F.count(F.lit(1)).alias("n"))
+        val_levels = val.groupBy(f).agg(F.sum("n").cast("long").alias("n"))
         missing = null_safe_join(val_levels, seen, [f], how="left_anti", broadcast_right=True)
         parts.append(missing.select(F.lit(f).alias("factor"), level_text(F.col(f)).alias("level"), "n"))
     out = parts[0]
