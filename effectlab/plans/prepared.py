@@ -21,12 +21,12 @@ from effectlab.operators.evaluation import best_lambda
 from effectlab.operators.split import stratified_split
 from effectlab.schema import CLEAN_COLUMNS, NESTED_FACTORS, SHRUNK_FACTORS
 from effectlab.session import checkpoint_root, materialize
-from effectlab.sources.grid import LAMBDA_START, LAMBDA_STEP, LAMBDA_STOP
+from effectlab.sources.grid import lambda_values
 from effectlab.sources.tables import sale_records
 
 HOLDOUT_FRACTION = 0.1
 HOLDOUT_SEED = 1
-LAMBDAS = [float(v) for v in range(LAMBDA_START, LAMBDA_STOP + 1, LAMBDA_STEP)]
+LAMBDAS = lambda_values()
 
 _MEMO: dict[tuple[str, str, str], object] = {}
 

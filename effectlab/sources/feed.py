@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from effectlab.functions import csv as csvf
 from effectlab.functions.parsing import blank_to_null
-from effectlab.schema import CSV_HEADER, SALE_FIELDS
+from effectlab.schema import CSV_HEADER, SALE_FIELDS, SALE_FIELDS_SCHEMA
 
 
 def lines_from_text(files: DataFrame, name_col: str = "file_name", text_col: str = "value") -> DataFrame:
@@ -43,6 +44,34 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return lines_from_text(files)
 
 
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files read with Spark's CSV source: a header row, the
+    declared 21-field text schema (nothing inferred), ``"`` as quote and
+    escape, every field trimmed and empty fields null.
+
+    No row is dropped: a row that does not fit the schema keeps its raw text
+    in ``malformed_line`` (null for good rows). Line numbers are not known to
+    this reader; use ``read_feed_files`` + ``classify_lines`` when every line
+    must be traced to its file position.
+    """
+    schema = T.StructType(list(SALE_FIELDS_SCHEMA.fields) + [T.StructField("malformed_line", T.StringType())])
+    rows = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "malformed_line")
+        .option("enforceSchema", "true")
+        .csv(path)
+    )
+    return rows.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        *[blank_to_null(F.col(c)).alias(c) for c in SALE_FIELDS],
+        F.col("malformed_line"),
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag every line as ``data``, ``header`` (line 1) or ``quarantine``.
 

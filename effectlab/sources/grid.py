@@ -19,3 +19,9 @@ def parameter_grid(
 ) -> DataFrame:
     """One row per value from ``start`` to ``stop`` inclusive, as doubles."""
     return spark.range(start, stop + 1, step, numPartitions=1).select(F.col("id").cast("double").alias(name))
+
+
+def lambda_values(start: int = LAMBDA_START, stop: int = LAMBDA_STOP, step: int = LAMBDA_STEP) -> list[float]:
+    """The same grid as a short list of parameters, for plans that carry the
+    grid as a key column."""
+    return [float(v) for v in range(start, stop + 1, step)]

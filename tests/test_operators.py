@@ -355,3 +355,21 @@ def test_column_summary_kinds(spark):
     assert rows["n"]["kind"] == "number" and rows["n"]["q1"] == 1.75 and rows["n"]["q3"] == 4.75
     assert rows["t"]["kind"] == "text" and rows["t"]["n_missing"] == 1 and rows["t"]["min"] is None
     assert rows["d"]["kind"] == "date" and rows["d"]["min"] == 1.0 and rows["d"]["n_missing"] == 2
+
+
+def test_read_sales_csv_matches_line_parser(spark, tmp_path):
+    good = ",".join(["1", "PARK", '"05 COOPS, WALKUP"', "2", "10", "20", "", "A1", '"1 MAIN ST ""B"""'] + ["0"] * 10 + ["650000", "2024-03-02 00:00:00"])
+    other = ",".join(["3", " BAY ", "01 ONE FAMILY"] + [""] * 16 + ["900000", "2024-05-01 00:00:00"])
+    from effectlab.schema import CSV_HEADER
+
+    # A delivered file made up for the test.
+    (tmp_path / "sales_b1.csv").write_text("\n".join([CSV_HEADER, good, other, "1,2,3"]) + "\n")
+    everything = feed.read_sales_csv(spark, str(tmp_path)).cache()
+    assert everything.count() == 3
+    assert [r["malformed_line"] for r in everything.collect()] == [None, None, "1,2,3"]
+    read = everything.where("malformed_line IS NULL").drop("file_name", "malformed_line").collect()
+    files = feed.read_feed_files(spark, str(tmp_path))
+    parsed = feed.parsed_fields(feed.classify_lines(files)).orderBy("line_no").drop("file_name", "line_no").collect()
+    everything.unpersist()
+    assert [tuple(r) for r in read] == [tuple(r) for r in parsed]
+    assert read[0]["address"] == '1 MAIN ST "B"' and read[1]["neighborhood"] == "BAY"
