@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.functions.parsing import format_amount, level_text, plain_amount, round_half_up, round_to_week
+from effectlab.functions.parsing import format_amount, level_text, plain_amount, round_to_week
 from effectlab.operators import boxplot, histogram, profiling, smoothing
 from effectlab.operators.cleaning import clean_sales as clean_operator
 from effectlab.operators.effects import score
 from effectlab.operators.evaluation import improvement_pct, leaderboard
 from effectlab.operators.joins import null_safe_join
-from effectlab.operators.ranking import exact_quantiles
 from effectlab.plans import prepared as prep
 from effectlab.schema import CLEAN_COLUMNS, NESTED_FACTORS, PROFILE_COLUMNS, SALE_FIELDS, SHRUNK_FACTORS
 from effectlab.session import checked_broadcast

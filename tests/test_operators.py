@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from effectlab.functions.parsing import decimal_number, round_to_week, whole_number, year_month
 from effectlab.operators import boxplot, histogram, profiling, smoothing
 from effectlab.operators.cleaning import clean_sales
-from effectlab.operators.effects import EffectFit, cells, fit_effects, rmse_from_cells, score
+from effectlab.operators.effects import cells, fit_effects, rmse_from_cells, score
 from effectlab.operators.evaluation import best_lambda, leaderboard
 from effectlab.operators.ranking import exact_quantiles, first_k_by_hash
 from effectlab.operators.split import stratified_split

@@ -4,7 +4,6 @@ SQL over the same tables."""
 from __future__ import annotations
 
 import datetime
-import os
 
 import duckdb
 import pytest
