@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from effectlab.operators.joins import null_safe_join
 from effectlab.operators.profiling import APPROX_ACCURACY
 from effectlab.operators.ranking import QUARTILES, exact_quantiles
+from effectlab.session import materialize
 
 
 def _quartiles(points: DataFrame, group: str, value: str, approx: bool) -> DataFrame:
@@ -44,7 +45,12 @@ def fences(points: DataFrame, group: str, value: str, approx: bool = False) -> D
 
 
 def boxplot_stats(points: DataFrame, group: str = "label", value: str = "price_millions", approx: bool = False) -> DataFrame:
-    """``group, n, q1, median, q3, lower, upper, n_outliers`` per group."""
+    """``group, n, q1, median, q3, lower, upper, n_outliers`` per group.
+
+    The points are read twice (quartiles, whiskers), so they are
+    materialised once first.
+    """
+    points = materialize(points.select(group, value))
     f = fences(points, group, value, approx)
     v = F.col(value)
     joined = null_safe_join(points.select(group, value), f, [group], how="inner")
@@ -67,6 +73,7 @@ def boxplot_stats(points: DataFrame, group: str = "label", value: str = "price_m
 
 def boxplot_outliers(points: DataFrame, group: str = "label", value: str = "price_millions", approx: bool = False) -> DataFrame:
     """The points beyond their group's whiskers, with the point columns."""
+    points = materialize(points)
     f = fences(points, group, value, approx).select(group, "_lo_fence", "_hi_fence")
     v = F.col(value)
     return (

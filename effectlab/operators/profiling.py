@@ -124,10 +124,28 @@ def column_summary(df: DataFrame, columns: Sequence[str], approx: bool = False)
     rank error of 0.01% of the rows.
     """
     long, kinds = _summary_long(df, columns)
-    # Row count and null count per column in one pass over the wide table.
+
+    def value(c: str) -> Column:
+        if kinds[c] == "date":
+            return F.unix_date(F.col(c)).cast("double")
+        if kinds[c] == "number":
+            return F.col(c).cast("double")
+        return F.lit(None).cast("double")
+
+    # Counts, nulls, min, mean and max of every column in one pass over the
+    # wide table; only the quartiles need the (column, value) pairs.
     wide = df.agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(columns)],
+        *[
+            agg
+            for i, c in enumerate(columns)
+            for agg in (
+                F.count_if(F.col(c).isNull()).alias(f"_m{i}"),
+                F.min(value(c)).alias(f"_lo{i}"),
+                F.avg(value(c)).alias(f"_av{i}"),
+                F.max(value(c)).alias(f"_hi{i}"),
+            )
+        ],
     )
     meta = wide.select(
         F.inline(
@@ -139,19 +157,15 @@ def column_summary(df: DataFrame, columns: Sequence[str], approx: bool = False)
                         F.lit(i).alias("pos"),
                         F.col("_n").alias("n"),
                         F.col(f"_m{i}").alias("n_missing"),
+                        F.col(f"_lo{i}").alias("min"),
+                        F.col(f"_av{i}").alias("mean"),
+                        F.col(f"_hi{i}").alias("max"),
                     )
                     for i, c in enumerate(columns)
                 ]
             )
         )
     )
-    # (column, value) pairs: numbers and dates carry values, text only nulls.
-    basic = long.groupBy("column").agg(
-        F.count("value").alias("_n_values"),
-        F.min("value").alias("min"),
-        F.avg("value").alias("mean"),
-        F.max("value").alias("max"),
-    )
     if approx:
         pct = F.percentile_approx("value", [0.25, 0.5, 0.75], APPROX_ACCURACY)
         quart = long.where(F.col("value").isNotNull()).groupBy("column").agg(pct.alias("_q")).select(
@@ -159,8 +173,8 @@ def column_summary(df: DataFrame, columns: Sequence[str], approx: bool = False)
         )
     else:
         quart = exact_quantiles(long, "value", QUARTILES, by=["column"]).drop("n")
-    # Each side holds one row per profiled column, a bound known in advance.
-    out = meta.join(F.broadcast(basic), "column", "left").join(F.broadcast(quart), "column", "left")
+    # The quartile table holds one row per profiled column, a bound known in advance.
+    out = meta.join(F.broadcast(quart), "column", "left")
     stats = ["min", "q1", "median", "mean", "q3", "max"]
     return out.orderBy("pos").select(
         "column",
