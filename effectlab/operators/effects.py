@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from effectlab.functions.parsing import level_text
 from effectlab.operators.joins import null_safe_join
-from effectlab.session import materialize
+from effectlab.session import materialize_counted
 
 LAMBDA = "lambda"
 
@@ -61,11 +61,13 @@ def with_grid(df: DataFrame, lambdas: Sequence[float]) -> DataFrame:
 @dataclass
 class EffectFit:
     """A fitted model: ``mu``, the factor order and one effect table per
-    factor with columns ``lambda``, the factor, ``n`` and ``effect``."""
+    factor with columns ``lambda``, the factor, ``n`` and ``effect``.
+    ``rows`` holds an upper bound on each table's rows (its written count)."""
 
     mu: float
     factors: list[str]
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
 
     def effects(self) -> DataFrame:
         """Long table ``lambda, factor, level, n, effect``, level as text."""
@@ -96,15 +98,16 @@ def fit_effects(train_cells: DataFrame, factors: Sequence[str], lambdas: Sequenc
     cur = with_grid(train_cells, lambdas).withColumn("_pred", F.lit(float(mu)))
     for f in factors:
         resid = F.col("sum_y") - F.col("n") * F.col("_pred")
-        table = materialize(
+        table, rows = materialize_counted(
             cur.groupBy(LAMBDA, f).agg(
                 F.sum("n").alias("n"),
                 (F.sum(resid) / (F.sum("n") + F.col(LAMBDA))).alias("effect"),
             )
         )
         fit.tables[f] = table
+        fit.rows[f] = rows
         lookup = table.select(LAMBDA, f, F.col("effect").alias("_e"))
-        cur = null_safe_join(cur, lookup, [LAMBDA, f], how="left").withColumn(
+        cur = null_safe_join(cur, lookup, [LAMBDA, f], how="left", right_rows=rows).withColumn(
             "_pred", F.col("_pred") + F.col("_e")
         ).drop("_e")
     return fit
@@ -134,12 +137,13 @@ def score(
     for i, f in enumerate(fit.factors):
         e = f"_e{i}"
         table = fit.tables[f]
+        bound = fit.rows.get(f)
         if single:
             lookup = table.select(f, F.col("effect").alias(e))
-            cur = null_safe_join(cur, lookup, [f], how="left")
+            cur = null_safe_join(cur, lookup, [f], how="left", right_rows=bound)
         else:
             lookup = table.select(LAMBDA, f, F.col("effect").alias(e))
-            cur = null_safe_join(cur, lookup, [LAMBDA, f], how="left")
+            cur = null_safe_join(cur, lookup, [LAMBDA, f], how="left", right_rows=bound)
         missing = missing | F.col(e).isNull()
         pred = pred + (F.coalesce(F.col(e), F.lit(0.0)) if unseen == "zero" else F.col(e))
     temp = [f"_e{i}" for i in range(len(fit.factors))]

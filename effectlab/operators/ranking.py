@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectlab.operators.joins import null_safe_join
-from effectlab.session import checked_broadcast, materialize, shuffle_partitions
+from effectlab.session import checked_broadcast, materialize, materialize_counted, shuffle_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -157,12 +157,12 @@ def first_k_by_hash(
         cut_bucket = F.when(is_g, F.lit(int(row["_cut"]))).otherwise(cut_bucket)
         take = F.when(is_g, F.lit(int(row["_take"]))).otherwise(take)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(hash_col, key))
-    chosen = materialize(
+    chosen, n_chosen = materialize_counted(
         tagged.where(F.col("_bucket") == cut_bucket)
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= take)
         .select(key, F.lit(True).alias("_chosen"))
     )
-    out = tagged.join(checked_broadcast(chosen), key, "left")
+    out = tagged.join(checked_broadcast(chosen, known_rows=n_chosen), key, "left")
     picked = (F.col("_bucket") < cut_bucket) | ((F.col("_bucket") == cut_bucket) & F.col("_chosen").isNotNull())
     return out.withColumn(flag, picked).drop("_bucket", "_chosen")

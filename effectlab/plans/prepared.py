@@ -126,7 +126,10 @@ class SalesModels:
         """The first ``k`` nested factors (the fit is sequential, so their
         tables are those of the four-factor fit)."""
         full = self.nested_fit()
-        return EffectFit(mu=full.mu, factors=full.factors[:k], tables={f: full.tables[f] for f in full.factors[:k]})
+        keep = full.factors[:k]
+        return EffectFit(
+            mu=full.mu, factors=keep, tables={f: full.tables[f] for f in keep}, rows={f: full.rows[f] for f in keep}
+        )
 
     def nested_rmse(self, k: int, unseen: str = "zero") -> DataFrame:
         """``rmse, n, n_unseen`` of the mean plus the first ``k`` nested effects."""
@@ -159,7 +162,7 @@ class SalesModels:
         lam = best[0]
         full = self.shrunk_fit()
         tables = {f: t.where(F.col("lambda") == F.lit(lam)) for f, t in full.tables.items()}
-        return EffectFit(mu=full.mu, factors=full.factors, tables=tables)
+        return EffectFit(mu=full.mu, factors=full.factors, tables=tables, rows=dict(full.rows))
 
 
 def models(spark: SparkSession, folder: str) -> SalesModels:

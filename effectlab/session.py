@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a lookup table may have before we stop hinting a
@@ -70,21 +70,38 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows written.
+
+    The count is observed during the write (no extra job). Any filter or
+    projection of the result has at most that many rows, so the count is a
+    proven bound for ``checked_broadcast``.
+    """
+    spark = df.sparkSession
+    path = output_folder(spark, "table")
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
+
+
 def output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for a job's written tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/effectlab-{job}-{uuid.uuid4().hex[:12]}"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
     """Hint a broadcast of ``df`` only when it holds at most ``max_rows`` rows.
 
-    ``df`` should be small and materialised (an aggregate or an effect
-    table), so counting it is cheap. Beyond the bound the table is returned
-    as it is and Spark plans a shuffled join, which AQE can still turn into a
-    broadcast from run-time sizes.
+    ``known_rows`` is a proven upper bound on the rows of ``df`` (such as the
+    count of the materialised table it filters); without one, ``df`` is
+    counted, so it should be small and cheap to compute (an aggregate or a
+    lookup table). Beyond the bound the table is returned as it is and Spark
+    plans a shuffled join, which AQE can still turn into a broadcast from
+    run-time sizes.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.count() if known_rows is None else known_rows
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
