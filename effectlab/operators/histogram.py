@@ -16,6 +16,7 @@ from effectlab.operators.joins import null_safe_join
 
 
 def bin_index(x: F.Column, width: float) -> F.Column:
+    """Index of the right-closed bin of ``width`` centred on ``width * index``."""
     return F.ceil(x / F.lit(float(width)) - F.lit(0.5)).cast("long")
 
 

@@ -86,6 +86,7 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mean(spark: SparkSession, folder: str) -> float | None:
+    """Mean training price (memoised scalar)."""
     return _memo(
         spark, folder, "mu", lambda: training_rows(spark, folder).agg(F.avg("sale_price")).first()[0]
     )
@@ -102,6 +103,7 @@ class SalesModels:
 
     @classmethod
     def from_split(cls, split: DataFrame) -> "SalesModels":
+        """Models over a table of clean rows with ``is_validation``."""
         train = split.where(~F.col("is_validation"))
         validation = split.where(F.col("is_validation"))
         mu = train.agg(F.avg("sale_price")).first()[0]
@@ -113,9 +115,11 @@ class SalesModels:
         return self._cache[name]
 
     def train_cells(self) -> DataFrame:
+        """Training rows reduced to one row per combination of factor levels."""
         return self._get("train_cells", lambda: materialize(cells(self.train, NESTED_FACTORS)))
 
     def validation_cells(self) -> DataFrame:
+        """Validation rows reduced to one row per combination of factor levels."""
         return self._get("validation_cells", lambda: materialize(cells(self.validation, NESTED_FACTORS)))
 
     def nested_fit(self) -> EffectFit:
@@ -151,6 +155,7 @@ class SalesModels:
         return self._get(f"sweep_{unseen}", build)
 
     def best(self, unseen: str = "zero") -> tuple[float, float] | None:
+        """``(lambda, rmse)`` of the lowest non-null RMSE on the grid, or None."""
         row = best_lambda(self.sweep(unseen)).first()
         return None if row is None else (float(row["lambda"]), float(row["rmse"]))
 

@@ -14,11 +14,13 @@ from effectlab.functions.parsing import format_amount, level_text, plain_amount,
 from effectlab.operators import boxplot, histogram, profiling, smoothing
 from effectlab.operators.cleaning import clean_sales as clean_operator
 from effectlab.operators.effects import score
+from effectlab.operators import evaluation
 from effectlab.operators.evaluation import improvement_pct, leaderboard
 from effectlab.operators.joins import null_safe_join
+from effectlab.operators.split import stratified_split as split_operator
 from effectlab.plans import prepared as prep
 from effectlab.schema import CLEAN_COLUMNS, NESTED_FACTORS, PROFILE_COLUMNS, SALE_FIELDS, SHRUNK_FACTORS
-from effectlab.session import checked_broadcast
+from effectlab.session import checked_broadcast, materialize
 from effectlab.sources import feed
 from effectlab.sources.tables import building_classes, sale_feed_lines, sale_records
 
@@ -79,6 +81,7 @@ def write_split_tables(split: DataFrame, out_dir: str) -> tuple[str, str]:
 
 
 def read_split_tables(spark: SparkSession, train_path: str, val_path: str) -> DataFrame:
+    """Training and validation tables read back as one table with ``is_validation``."""
     train = spark.read.parquet(train_path).withColumn("is_validation", F.lit(False))
     val = spark.read.parquet(val_path).withColumn("is_validation", F.lit(True))
     return train.unionByName(val)
@@ -89,9 +92,6 @@ def sales_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -
     validation tables; returns both tables, read back, with the flag."""
     out = out_dir or prep.job_folder(spark, "sales_ingest", folder)
     raw = sale_records(spark, folder)
-    from effectlab.operators.split import stratified_split as split_operator
-    from effectlab.session import materialize
-
     clean = materialize(clean_operator(raw))
     split = split_operator(clean, fraction=prep.HOLDOUT_FRACTION, seed=prep.HOLDOUT_SEED)
     paths = write_split_tables(split, out)
@@ -221,22 +221,27 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_zipcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The zip codes present in the training rows."""
     return profiling.distinct_values(prep.training_rows(spark, folder), "zipcode")
 
 
 def distinct_zipcode_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct training zip codes."""
     return profiling.distinct_count(prep.training_rows(spark, folder), "zipcode", "n_zipcodes")
 
 
 def approx_distinct_zipcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct training zip codes, for inputs too large to count exactly."""
     return profiling.approx_distinct_count(prep.training_rows(spark, folder), "zipcode", "n_zipcodes")
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column profile of the training rows: nulls, and min, exact quartiles, mean and max of numbers and dates."""
     return profiling.column_summary(prep.training_rows(spark, folder), PROFILE_COLUMNS)
 
 
 def approx_column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The column profile with sketch quartiles (rank error under 0.01%) for very large inputs."""
     return profiling.column_summary(prep.training_rows(spark, folder), PROFILE_COLUMNS, approx=True)
 
 
@@ -268,34 +273,41 @@ def _means(spark, folder, key, rows_filter=None, scale=MILLION, name="price_mill
 
 
 def year_built_price_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean training price in millions per construction year after 1800: the points of the year-built trend."""
     return _means(spark, folder, "year_built", F.col("year_built") > YEAR_FLOOR)
 
 
 def residential_unit_price_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price in millions per residential unit count (prices under 10M, counts under 1000)."""
     return _means(
         spark, folder, "residential", (F.col("sale_price") < HIST_BOUND) & (F.col("residential") < UNIT_BOUND)
     )
 
 
 def commercial_unit_price_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price in millions per commercial unit count (prices under 10M, counts under 1000)."""
     return _means(
         spark, folder, "commercial", (F.col("sale_price") < HIST_BOUND) & (F.col("commercial") < UNIT_BOUND)
     )
 
 
 def building_price_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean training price per building class category: the values behind the building histogram."""
     return _means(spark, folder, "building", scale=1.0, name="mean_price")
 
 
 def zipcode_price_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean training price per zip code: the values behind the zip code histogram."""
     return _means(spark, folder, "zipcode", scale=1.0, name="mean_price")
 
 
 def commercial_price_means_min_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean training price per commercial unit count seen in at least 10 training rows."""
     return _means(spark, folder, "commercial", scale=1.0, name="mean_price", min_rows=MIN_ROWS)
 
 
 def borough_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borough's mean deviation of training price from the training mean."""
     return profiling.group_effects(prep.training_rows(spark, folder), "borough", prep.training_mean(spark, folder))
 
 
@@ -316,32 +328,39 @@ def _hist_rows(spark, folder):
 
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Training prices under 10M in half-million bins centred on multiples of 0.5."""
     return histogram.histogram_width(_hist_rows(spark, folder), "_x", HIST_WIDTH)
 
 
 def price_histogram_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """The price histogram per borough, on one bin range shared by all boroughs."""
     return histogram.histogram_width(_hist_rows(spark, folder), "_x", HIST_WIDTH, facet="borough")
 
 
 def price_histogram_by_tax_class(spark: SparkSession, folder: str) -> DataFrame:
+    """The price histogram per tax class at time of sale, on one shared bin range."""
     return histogram.histogram_width(_hist_rows(spark, folder), "_x", HIST_WIDTH, facet="tax_class")
 
 
 def borough_effect_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The borough effects in 10 bins."""
     return histogram.histogram_bins(borough_effects(spark, folder), "effect", 10)
 
 
 def commercial_mean_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per commercial unit count in 30 bins, when there are at least 10 counts."""
     means = profiling.keep_if_enough_groups(_means(spark, folder, "commercial", scale=1.0, name="v"), MIN_GROUPS)
     return histogram.histogram_bins(means, "v", 30)
 
 
 def building_mean_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per building category in 30 bins, when there are at least 10 categories."""
     means = profiling.keep_if_enough_groups(_means(spark, folder, "building", scale=1.0, name="v"), MIN_GROUPS)
     return histogram.histogram_bins(means, "v", 30)
 
 
 def zipcode_mean_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per zip code in 3 bins."""
     return histogram.histogram_bins(_means(spark, folder, "zipcode", scale=1.0, name="v"), "v", 3)
 
 
@@ -353,22 +372,27 @@ def _points(spark, folder, group, bound):
 
 
 def monthly_price_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of distinct training prices (millions, under 100M) per sale month."""
     return boxplot.boxplot_stats(_points(spark, folder, "year_month", BOX_BOUND))
 
 
 def borough_price_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of distinct training prices (millions, under 100M) per borough."""
     return boxplot.boxplot_stats(_points(spark, folder, "borough", BOX_BOUND))
 
 
 def zipcode_price_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of distinct training prices (millions, under 100M) per zip code."""
     return boxplot.boxplot_stats(_points(spark, folder, "zipcode", BOX_BOUND))
 
 
 def building_class_price_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of distinct training prices (millions, under 10M) per building class."""
     return boxplot.boxplot_stats(_points(spark, folder, "building_class", HIST_BOUND))
 
 
 def approx_zipcode_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Zip code box-plot statistics from sketch quartiles, for very large inputs."""
     return boxplot.boxplot_stats(_points(spark, folder, "zipcode", BOX_BOUND), approx=True)
 
 
@@ -376,18 +400,22 @@ _OUTLIER_COLUMNS = ["sale_price", "label", "price_millions"]
 
 
 def monthly_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct training prices beyond their sale month's whiskers."""
     return boxplot.boxplot_outliers(_points(spark, folder, "year_month", BOX_BOUND)).select(*_OUTLIER_COLUMNS)
 
 
 def borough_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct training prices beyond their borough's whiskers."""
     return boxplot.boxplot_outliers(_points(spark, folder, "borough", BOX_BOUND)).select(*_OUTLIER_COLUMNS)
 
 
 def zipcode_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct training prices beyond their zip code's whiskers."""
     return boxplot.boxplot_outliers(_points(spark, folder, "zipcode", BOX_BOUND)).select(*_OUTLIER_COLUMNS)
 
 
 def building_class_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct training prices beyond their building class's whiskers."""
     return boxplot.boxplot_outliers(_points(spark, folder, "building_class", HIST_BOUND)).select(*_OUTLIER_COLUMNS)
 
 
@@ -395,19 +423,23 @@ def building_class_price_outliers(spark: SparkSession, folder: str) -> DataFrame
 
 
 def year_built_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """LOESS trend (80-point grid, 95% band) of mean price against construction year."""
     return smoothing.loess(year_built_price_means(spark, folder), "year_built", "price_millions")
 
 
 def weekly_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """LOESS trend of the weekly mean price over the sale year."""
     points = weekly_mean(spark, folder).where(F.col("week").isNotNull()).withColumn("_x", F.unix_date("week"))
     return smoothing.loess(points, "_x", "price_millions")
 
 
 def residential_units_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """LOESS trend of mean price against residential unit count."""
     return smoothing.loess(residential_unit_price_means(spark, folder), "residential", "price_millions")
 
 
 def commercial_units_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """LOESS trend of mean price against commercial unit count."""
     return smoothing.loess(commercial_unit_price_means(spark, folder), "commercial", "price_millions")
 
 
@@ -415,40 +447,47 @@ def commercial_units_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of predicting every sale at the training mean: the baseline."""
     return prep.models(spark, folder).nested_rmse(0)
 
 
 def model_one_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of the mean plus a borough effect."""
     return prep.models(spark, folder).nested_rmse(1)
 
 
 def model_two_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of the mean plus borough and commercial-unit effects, fitted in that order."""
     return prep.models(spark, folder).nested_rmse(2)
 
 
 def model_three_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE with borough, commercial and building category effects, fitted in that order."""
     return prep.models(spark, folder).nested_rmse(3)
 
 
 def model_four_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE with borough, commercial, building and zip code effects, unshrunk."""
     return prep.models(spark, folder).nested_rmse(4)
 
 
 def four_effects_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The effect per level of the unshrunk four-factor model."""
     return prep.models(spark, folder).nested_fit().effects().drop("lambda")
 
 
 def lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuning curve: validation RMSE of the shrunk model at every lambda of the grid."""
     return prep.models(spark, folder).sweep()
 
 
 def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
-    from effectlab.operators.evaluation import best_lambda as best
-
-    return best(prep.models(spark, folder).sweep())
+    """The grid lambda with the lowest validation RMSE (ties: smaller lambda)."""
+    return evaluation.best_lambda(prep.models(spark, folder).sweep())
 
 
 def regularized_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """The effect per level of the shrunk model at the best lambda."""
     fit = prep.models(spark, folder).tuned_fit()
     if fit is None:
         return spark.createDataFrame([], "factor string, level string, n bigint, effect double")
@@ -456,6 +495,7 @@ def regularized_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each validation sale scored with the tuned shrunk model, flagging unseen levels."""
     m = prep.models(spark, folder)
     rows = m.validation.select("sale_id", *SHRUNK_FACTORS)
     return score(rows, m.tuned_fit(), unseen="zero").select("sale_id", "prediction", "unseen")
@@ -484,6 +524,7 @@ def _leaderboard_rows(m: prep.SalesModels, unseen: str) -> list[tuple[int, str,
 
 
 def model_leaderboard(spark: SparkSession, m: prep.SalesModels) -> DataFrame:
+    """The six-model leaderboard of a fitted split, with improvement over the baseline."""
     return leaderboard(spark, _leaderboard_rows(m, "zero"))
 
 
