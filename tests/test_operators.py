@@ -373,3 +373,20 @@ def test_read_sales_csv_matches_line_parser(spark, tmp_path):
     everything.unpersist()
     assert [tuple(r) for r in read] == [tuple(r) for r in parsed]
     assert read[0]["address"] == '1 MAIN ST "B"' and read[1]["neighborhood"] == "BAY"
+
+
+def test_split_with_one_price_holding_a_third_of_rows(spark):
+    rng = random.Random(21)
+    rows = [(i, 650000.0 if i % 3 == 0 else float(rng.randint(1001, 5_000_000))) for i in range(1, 6001)]
+    df = spark.createDataFrame(rows, "sale_id long, sale_price double")
+    out = {r["sale_id"]: (r["stratum"], r["is_validation"]) for r in stratified_split(df).collect()}
+    prices = np.array([p for _, p in rows])
+    cuts = sorted({float(np.quantile(prices, q)) for q in (0.25, 0.5, 0.75)} - {float(prices.min())})
+    cuts = [c for c in cuts if c > prices.min()]
+    for sale_id, price in rows:
+        assert out[sale_id][0] == 1 + sum(price > c for c in cuts)
+    sizes, picks = {}, {}
+    for s, v in out.values():
+        sizes[s] = sizes.get(s, 0) + 1
+        picks[s] = picks.get(s, 0) + int(v)
+    assert all(picks[s] == math.ceil(0.1 * sizes[s]) for s in sizes)
