@@ -116,17 +116,20 @@ def first_k_by_hash(
     group: str,
     hash_col: str,
     key: str,
-    k: Mapping[object, int],
     flag: str,
     digits: int,
+    k: Mapping[object, int] | None = None,
+    fraction: float | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: the row is among the first ``k[group]`` rows of its
-    group in ``(hash_col, key)`` order.
+    group in ``(hash_col, key)`` order, or with ``fraction`` the first
+    ``ceil(fraction * group size)`` rows (the product in double precision).
 
     ``hash_col`` must be lower-case hex text, uniform over its prefix (such as
     an MD5), so the buckets of its first ``digits`` hex digits are balanced.
     ``key`` must be unique. ``k`` maps each group value to its count and is
-    small (one entry per group).
+    small (one entry per group); the group sizes for ``fraction`` come from
+    the same bucket counts, so no extra pass is needed.
 
     Rows are counted per (group, bucket); the running count finds the bucket
     that holds each group's cut. Rows in earlier buckets are flagged by a
@@ -137,9 +140,13 @@ def first_k_by_hash(
     bucket = F.conv(F.substr(F.col(hash_col), F.lit(1), F.lit(digits)), 16, 10).cast("long")
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    k_expr = F.lit(0)
-    for g, kg in k.items():
-        k_expr = F.when(F.col(group) == F.lit(g), F.lit(int(kg))).otherwise(k_expr)
+    if fraction is not None:
+        size = F.sum("_cnt").over(Window.partitionBy(group))
+        k_expr = F.ceil(F.lit(float(fraction)) * size)
+    else:
+        k_expr = F.lit(0)
+        for g, kg in (k or {}).items():
+            k_expr = F.when(F.col(group) == F.lit(g), F.lit(int(kg))).otherwise(k_expr)
     cum = F.sum("_cnt").over(Window.partitionBy(group).orderBy("_bucket"))
     # The bucket where the running count first reaches k, and how many of its
     # rows are still needed: one row per group.

@@ -14,21 +14,20 @@ from ``first_k_by_hash``: no step sorts a whole stratum in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effectlab.operators.ranking import exact_quantiles, first_k_by_hash, hash_bucket_digits
 
 
-def cut_points(df: DataFrame, target: str) -> list[float]:
-    """Distinct quartiles of ``target`` that are greater than its minimum."""
+def cut_points(df: DataFrame, target: str) -> tuple[list[float], int]:
+    """Distinct quartiles of ``target`` that are greater than its minimum,
+    and the number of non-null values."""
     q = exact_quantiles(df, target, {"low": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75}).first()
     if q is None or q["low"] is None:
-        return []
+        return [], 0
     low = q["low"]
-    return sorted({q[name] for name in ("q1", "median", "q3") if q[name] > low})
+    return sorted({q[name] for name in ("q1", "median", "q3") if q[name] > low}), int(q["n"])
 
 
 def stratum_of(target: str, cuts: list[float]) -> F.Column:
@@ -54,11 +53,9 @@ def stratified_split(
     is a map-side view of ``df`` (a projection and one broadcast lookup), so
     it need not be written again.
     """
-    cuts = cut_points(df, target)
+    cuts, n = cut_points(df, target)
     strata = df.withColumn("stratum", stratum_of(target, cuts)).withColumn(
         "_hash", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     )
-    sizes = {r["stratum"]: r["n"] for r in strata.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
-    take = {s: math.ceil(fraction * n) for s, n in sizes.items()}
-    digits = hash_bucket_digits(max(sizes.values(), default=0))
-    return first_k_by_hash(strata, "stratum", "_hash", key, take, flag, digits).drop("_hash")
+    digits = hash_bucket_digits(n)
+    return first_k_by_hash(strata, "stratum", "_hash", key, flag, digits, fraction=fraction).drop("_hash")

@@ -179,7 +179,7 @@ def test_first_k_by_hash_small_buckets(spark):
     df = spark.createDataFrame([(i % 3, i) for i in range(600)], "g int, id long").withColumn(
         "h", F.md5(F.col("id").cast("string"))
     )
-    out = first_k_by_hash(df, "g", "h", "id", {0: 17, 1: 1, 2: 200}, "pick", digits=2).collect()
+    out = first_k_by_hash(df, "g", "h", "id", "pick", digits=2, k={0: 17, 1: 1, 2: 200}).collect()
     w = Window.partitionBy("g").orderBy("h", "id")
     expected = {
         r["id"]: r["rn"] <= {0: 17, 1: 1, 2: 200}[r["g"]]
