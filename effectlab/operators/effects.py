@@ -12,10 +12,11 @@ the prediction null (``unseen="null"``).
 
 Predictions are constant within a *cell* (one combination of factor levels),
 so training and validation rows are first reduced to cells holding ``n``,
-``sum_y`` and ``m2`` (sum of squared deviations from the cell mean). Every
-fit, and every lambda of a sweep, then runs on cells: the row table is read
-once whatever the number of models or grid values. The lambda grid is a key
-column, so a sweep is one plan of K grouped aggregations, not one per value.
+``sum_y`` and ``m2`` (sum of squared deviations from the cell mean). The row
+table is read once whatever the number of models or grid values. Fitting
+reads only per-level and per-pair-of-levels sums of the cells; scoring and
+RMSE run on validation cells. The lambda grid is a key column, so a sweep is
+one plan of K grouped aggregations, not one per value.
 """
 
 from __future__ import annotations
@@ -90,26 +91,40 @@ class EffectFit:
 def fit_effects(train_cells: DataFrame, factors: Sequence[str], lambdas: Sequence[float], mu: float) -> EffectFit:
     """Fit the sequential shrunk effects at every value of ``lambdas``.
 
-    Each effect table is grouped on ``(lambda, level)`` and materialised,
-    since every later factor and the scoring read it; it has grid size times
-    level count rows and is joined back with a size-checked broadcast.
+    The residual sum of factor ``k`` at level ``v`` is
+    ``S(v) - mu N(v) - sum over earlier factors j and their levels u of
+    C_kj(v, u) e_j(lambda, u)``, where ``N`` and ``S`` are the rows and price
+    sum at ``v`` and ``C_kj`` counts training rows per pair of levels. So each
+    effect table is one grouped sum over the level table (times the grid) and
+    the pair tables joined to earlier effects: the work depends on the
+    numbers of levels and level pairs, not on the number of level
+    combinations. Each table is materialised with its row count, the bound
+    used to broadcast it.
     """
     fit = EffectFit(mu=mu, factors=list(factors))
-    cur = with_grid(train_cells, lambdas).withColumn("_pred", F.lit(float(mu)))
-    for f in factors:
-        resid = F.col("sum_y") - F.col("n") * F.col("_pred")
+    for k, f in enumerate(factors):
+        level = train_cells.groupBy(f).agg(F.sum("n").alias("n"), F.sum("sum_y").alias("_s"))
+        parts = [
+            with_grid(level, lambdas).select(
+                LAMBDA, f, F.col("n").cast("long").alias("n"), (F.col("_s") - F.col("n") * F.lit(float(mu))).alias("_r")
+            )
+        ]
+        for g in factors[:k]:
+            pair = train_cells.groupBy(f, g).agg(F.sum("n").alias("_c"))
+            earlier = fit.tables[g].select(LAMBDA, g, F.col("effect").alias("_e"))
+            joined = null_safe_join(pair, earlier, [g], how="inner", right_rows=fit.rows[g])
+            parts.append(joined.select(LAMBDA, f, F.lit(0).cast("long").alias("n"), (-F.col("_c") * F.col("_e")).alias("_r")))
+        terms = parts[0]
+        for extra in parts[1:]:
+            terms = terms.unionByName(extra)
         table, rows = materialize_counted(
-            cur.groupBy(LAMBDA, f).agg(
+            terms.groupBy(LAMBDA, f).agg(
                 F.sum("n").alias("n"),
-                (F.sum(resid) / (F.sum("n") + F.col(LAMBDA))).alias("effect"),
+                (F.sum("_r") / (F.sum("n") + F.col(LAMBDA))).alias("effect"),
             )
         )
         fit.tables[f] = table
         fit.rows[f] = rows
-        lookup = table.select(LAMBDA, f, F.col("effect").alias("_e"))
-        cur = null_safe_join(cur, lookup, [LAMBDA, f], how="left", right_rows=rows).withColumn(
-            "_pred", F.col("_pred") + F.col("_e")
-        ).drop("_e")
     return fit
 
 
