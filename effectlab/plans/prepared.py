@@ -20,7 +20,7 @@ from effectlab.operators.effects import EffectFit, cells, fit_effects, rmse_from
 from effectlab.operators.evaluation import best_lambda
 from effectlab.operators.split import stratified_split
 from effectlab.schema import CLEAN_COLUMNS, NESTED_FACTORS, SHRUNK_FACTORS
-from effectlab.session import checkpoint_root, materialize
+from effectlab.session import checkpoint_root, drop_materialized, materialize
 from effectlab.sources.grid import lambda_values
 from effectlab.sources.tables import sale_records
 
@@ -38,6 +38,16 @@ def _memo(spark: SparkSession, folder: str, name: str, build):
     return _MEMO[key]
 
 
+def release(spark: SparkSession) -> int:
+    """Forget the memoised tables and models of this session and delete the
+    intermediate tables this process wrote; returns the folders removed.
+    Job outputs (``job_folder``) are kept."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _MEMO if k[0] == app]:
+        del _MEMO[key]
+    return drop_materialized(spark)
+
+
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:
     """A stable output folder for ``job`` run on input ``folder``.
 

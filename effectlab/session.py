@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # broadcast and let Spark (with AQE) pick a shuffled join instead.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Folders written by ``materialize`` in this process, so they can be released.
+_WRITTEN: list[str] = []
+
 
 def build_session(master: str = "local[*]", app: str = "effectlab", **conf: str) -> SparkSession:
     """A session with the settings the operators are written for.
@@ -67,6 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = output_folder(spark, "table")
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path)
 
 
@@ -81,9 +85,24 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     path = output_folder(spark, "table")
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path), int(seen.get["rows"])
 
 
+def drop_materialized(spark: SparkSession) -> int:
+    """Delete the folders that ``materialize`` wrote in this process and
+    return how many were removed. DataFrames read from them become unusable,
+    so call this when the jobs of a run are done. Nothing else is touched."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed
+
+
 def output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for a job's written tables."""
     root = checkpoint_root(spark).rstrip("/")

@@ -390,3 +390,16 @@ def test_split_with_one_price_holding_a_third_of_rows(spark):
         sizes[s] = sizes.get(s, 0) + 1
         picks[s] = picks.get(s, 0) + int(v)
     assert all(picks[s] == math.ceil(0.1 * sizes[s]) for s in sizes)
+
+
+def test_release_removes_only_written_tables(spark):
+    from effectlab.plans import prepared
+    from effectlab.session import materialize
+
+    prepared.release(spark)
+    kept = spark.range(5)
+    written = materialize(spark.range(3))
+    assert written.count() == 3
+    assert prepared.release(spark) == 1
+    assert kept.count() == 5
+    assert prepared.release(spark) == 0
