@@ -22,8 +22,8 @@ from effectlab.llm.words import batches_of, text_bytes, words_of
 
 BUCKETS, DIM = 1 << 16, 8
 NGRAMS = (3, 4)
-SAMPLE_ROWS = 6_000
-SAMPLE_BYTES = 60_000_000
+SAMPLE_ROWS = 4_000
+SAMPLE_BYTES = 40_000_000
 EPOCHS, RATE = 4, 2.0
 THRESHOLD = 0.3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
