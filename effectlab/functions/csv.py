@@ -39,7 +39,7 @@ def well_formed(line: Column, n_fields: int) -> Column:
 
 def parses(line: Column) -> Column:
     """True when every quote is balanced and well placed (any field count)."""
-    return line.rlike(f"^{_FIELD}(?:,{_FIELD})*$")
+    return line.rlike(f"^{_FIELD}(?:,{_FIELD})*+$")
 
 
 def field_count(line: Column) -> Column:

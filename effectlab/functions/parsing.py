@@ -45,11 +45,12 @@ def decimal_number(c: Column | str) -> Column:
     """Trimmed text read as a decimal number, else null.
 
     Accepts an optional sign, digits with an optional decimal point and an
-    optional exponent. ``NaN``, ``Infinity``, placeholders such as ``-`` and
-    thousands separators give null.
+    optional exponent. ``NaN``, ``Infinity``, placeholders such as ``-``,
+    thousands separators and numbers beyond the range of a double give null.
     """
     t = trim_text(c)
-    return F.when(t.rlike(_DECIMAL_NUMBER), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(_DECIMAL_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def date_prefix(c: Column | str) -> Column:

@@ -11,18 +11,6 @@ from pyspark.sql import types as T
 from effectlab.functions.parsing import round_half_up
 
 
-def rmse(df: DataFrame, truth: str = "sale_price", prediction: str = "prediction") -> DataFrame:
-    """Row-level RMSE with ``n``; a null prediction makes the RMSE null."""
-    err = F.pow(F.col(truth) - F.col(prediction), 2)
-    return df.agg(
-        F.when(F.count_if(F.col(prediction).isNull()) > 0, F.lit(None))
-        .otherwise(F.sqrt(F.avg(err)))
-        .cast("double")
-        .alias("rmse"),
-        F.count(F.lit(1)).alias("n"),
-    )
-
-
 def best_lambda(curve: DataFrame, lam: str = "lambda", metric: str = "rmse") -> DataFrame:
     """The grid row with the smallest non-null metric; ties go to the smaller
     lambda. No row when every metric is null."""

@@ -64,11 +64,11 @@ def group_means(
     return out
 
 
-def group_effects(df: DataFrame, key: str, mu: float, target: str = "sale_price") -> DataFrame:
+def group_effects(df: DataFrame, key: str, mu: float | None, target: str = "sale_price") -> DataFrame:
     """``key, n, effect``: mean deviation of the target from ``mu`` per level."""
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(F.col(target) - F.lit(float(mu))).alias("effect"),
+        F.avg(F.col(target) - F.lit(mu).cast("double")).alias("effect"),
     )
 
 

@@ -29,10 +29,27 @@ HOLDOUT_SEED = 1
 LAMBDAS = lambda_values()
 
 _MEMO: dict[tuple[str, str, str], object] = {}
+# The state of a folder's sale table for which its results were kept.
+_SEEN: dict[tuple[str, str], str] = {}
+
+
+def _table_state(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and modification times of the sale table's files."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/sale_records.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return "\n".join(status.toString() for status in files.listStatus(path))
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build):
-    key = (spark.sparkContext.applicationId, folder, name)
+    """A result kept for as long as the folder's sale table doesn't change."""
+    app = spark.sparkContext.applicationId
+    key = (app, folder, name)
+    state = _table_state(spark, folder)
+    if _SEEN.get((app, folder)) != state:
+        for old in [k for k in _MEMO if k[:2] == (app, folder)]:
+            del _MEMO[old]
+        _SEEN[app, folder] = state
     if key not in _MEMO:
         _MEMO[key] = build()
     return _MEMO[key]
@@ -52,9 +69,11 @@ def job_folder(spark: SparkSession, job: str, folder: str) -> str:
     """A stable output folder for ``job`` run on input ``folder``.
 
     It lies under ``spark.checkpoint.dir`` (shared storage on a cluster), so
-    a rerun on the same input replaces the previous output.
+    a rerun on the same input replaces the previous output. A folder that is
+    set on the context only gets a subfolder for each session; outputs lie
+    beside those.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark).rstrip("/").rpartition("/")[0]
     digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/effectlab-jobs/{job}/{digest}"
 

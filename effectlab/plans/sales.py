@@ -48,7 +48,7 @@ METHODS = [
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, filtered sale rows C (price above 1,000, real zip code)."""
-    return prep.clean_rows(spark, folder).select("sale_id", *CLEAN_COLUMNS)
+    return clean_operator(sale_records(spark, folder)).select("sale_id", *CLEAN_COLUMNS)
 
 
 def clean_sales_text_compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,10 +135,8 @@ def sales_csv_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def score_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Score every clean feed sale with the tuned shrunk model."""
-    m = prep.models(spark, folder)
-    fit = m.tuned_fit()
     rows = clean_feed(feed.parse_feed_lines(sale_feed_lines(spark, folder)))
-    scored = score(rows, fit, unseen="zero")
+    scored = _tuned_scores(rows, prep.models(spark, folder))
     return scored.select("file_name", "line_no", "sale_price", "prediction", "unseen")
 
 
@@ -498,7 +496,49 @@ def predict_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each validation sale scored with the tuned shrunk model, flagging unseen levels."""
     m = prep.models(spark, folder)
     rows = m.validation.select("sale_id", *SHRUNK_FACTORS)
-    return score(rows, m.tuned_fit(), unseen="zero").select("sale_id", "prediction", "unseen")
+    return _tuned_scores(rows, m).select("sale_id", "prediction", "unseen")
+
+
+def _tuned_scores(rows: DataFrame, m: prep.SalesModels) -> DataFrame:
+    """Rows scored with the tuned model. Without rows to tune it on, predictions
+    are null and every level is unseen."""
+    fit = m.tuned_fit()
+    if fit is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double")).withColumn("unseen", F.lit(True))
+    return score(rows, fit, unseen="zero")
+
+
+def validation_residuals_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean and RMSE of the tuned model's validation residuals per borough,
+    to show where the model misses."""
+    m = prep.models(spark, folder)
+    residual = F.col("sale_price") - F.col("prediction")
+    return _tuned_scores(m.validation, m).groupBy("borough").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(residual).alias("mean_residual"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse"),
+    )
+
+
+def tuned_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation RMSE of a model tuned on a slice of the training rows.
+
+    The validation rows have no part in the choice of lambda, so unlike the
+    lowest point of the tuning curve this score isn't optimistic.
+    """
+    return honest_score(spark, prep.models(spark, folder))
+
+
+def honest_score(spark: SparkSession, m: prep.SalesModels) -> DataFrame:
+    """``lambda, tuning_rmse, rmse, n``: tune within ``m.train``, refit on all of
+    it and score ``m.validation``."""
+    train = m.train.drop("stratum", "is_validation")
+    inner = split_operator(train, fraction=prep.HOLDOUT_FRACTION, seed=prep.HOLDOUT_SEED)
+    best = prep.SalesModels.from_split(inner).best()
+    lam, tuning = best or (None, None)
+    scored = None if lam is None else m.sweep().where(F.col("lambda") == lam).first()
+    row = (lam, tuning, None if scored is None else scored["rmse"], m.validation.count())
+    return spark.createDataFrame([row], "lambda double, tuning_rmse double, rmse double, n bigint")
 
 
 def effect_order_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,7 +618,7 @@ def sales_report_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_profile(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The profiling job: head, summary, shape, zip count and the nine chart
+    """The profiling job: head, summary, shape, zip count and the chart
     tables, each written to its own table. Returns ``table, path, rows``."""
     out = out_dir or prep.job_folder(spark, "training_profile", folder)
     tables = {
@@ -589,6 +629,7 @@ def training_profile(spark: SparkSession, folder: str, out_dir: str | None = Non
         "price_histogram": price_histogram,
         "price_histogram_by_borough": price_histogram_by_borough,
         "price_histogram_by_tax_class": price_histogram_by_tax_class,
+        "weekly_price_trend": weekly_price_trend,
         "year_built_trend": year_built_trend,
         "residential_units_trend": residential_units_trend,
         "commercial_units_trend": commercial_units_trend,

@@ -2,26 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 # The tuning grid of the shrinkage parameter: 0 to 50,000 in steps of 250,
 # both ends included (201 values).
 LAMBDA_START, LAMBDA_STOP, LAMBDA_STEP = 0, 50_000, 250
 
 
-def parameter_grid(
-    spark: SparkSession,
-    start: int = LAMBDA_START,
-    stop: int = LAMBDA_STOP,
-    step: int = LAMBDA_STEP,
-    name: str = "lambda",
-) -> DataFrame:
-    """One row per value from ``start`` to ``stop`` inclusive, as doubles."""
-    return spark.range(start, stop + 1, step, numPartitions=1).select(F.col("id").cast("double").alias(name))
-
-
 def lambda_values(start: int = LAMBDA_START, stop: int = LAMBDA_STOP, step: int = LAMBDA_STEP) -> list[float]:
-    """The same grid as a short list of parameters, for plans that carry the
-    grid as a key column."""
+    """The grid from ``start`` to ``stop`` inclusive, as a short list of
+    parameters for plans that carry it as a key column."""
     return [float(v) for v in range(start, stop + 1, step)]

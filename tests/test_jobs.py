@@ -15,7 +15,7 @@ from effectlab.plans import sales
 from effectlab.schema import CSV_HEADER
 from effectlab.sources.tables import sale_feed_lines, sale_records
 
-from conftest import folder
+from table_checks import folder
 
 FOLDERS = ["sf0.01", "odd"]
 

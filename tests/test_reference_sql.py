@@ -11,7 +11,7 @@ import pytest
 from effectlab.plans import sales
 from effectlab.plans.sales_sql import reference_sql
 
-from conftest import assert_same_rows, folder
+from table_checks import assert_same_rows, folder
 
 TABLES = ["sale_records", "sale_feed_lines", "building_classes"]
 FOLDERS = ["sf0.01", "odd"]
