@@ -22,7 +22,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller[: change[-1] + 1 if len(change) else 0] = np.repeat(
         text[change] < text[change + 1], np.diff(change, prepend=-1)
     )
-    left = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    left = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32 if n < 1 << 31 else np.int64)
     if len(left) > 1:
         order = _induce(text, smaller, left)
         is_left = np.zeros(n, bool)
@@ -43,19 +43,22 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _order_of_names(names: np.ndarray) -> np.ndarray:
     """The suffixes of a string of names in order: ranks by one name give ranks by
-    two, four and so on, until all differ."""
-    rank, width = names, 1
+    two, four and so on. Only suffixes that still share a rank are sorted again."""
+    n, width = len(names), 1
+    order = np.argsort(names, kind="stable")
+    rank, places, key = np.empty(n, np.int64), np.arange(n), names[order]
     while True:
-        after = np.zeros(len(rank), np.int64)
-        after[:-width] = rank[width:]
-        key = rank * (len(rank) + 2) + after
-        order = np.argsort(key, kind="stable")
-        new = np.append(True, key[order[1:]] != key[order[:-1]])
-        rank = np.empty(len(key), np.int64)
-        rank[order] = np.cumsum(new)
-        width *= 2
-        if new.all() or width >= len(rank):
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[places]] = np.maximum.accumulate(np.where(new, places, 0)) + 1
+        places = places[~new | np.append(~new[1:], False)]
+        if not len(places):
             return order
+        shared = order[places]
+        after = np.append(rank, np.zeros(width, np.int64))[shared + width]
+        key = rank[shared] * (n + 2) + after
+        again = np.argsort(key, kind="stable")
+        order[places], key = shared[again], key[again]
+        width *= 2
 
 
 def _deal(buckets: list[list[np.ndarray]], text: np.ndarray, found: np.ndarray) -> None:
@@ -70,13 +73,13 @@ def _deal(buckets: list[list[np.ndarray]], text: np.ndarray, found: np.ndarray)
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, left: np.ndarray) -> np.ndarray:
-    n, none = len(text), np.zeros(0, np.int64)
+    n, none = len(text), left[:0]
     joined = lambda parts: np.concatenate(parts) if parts else none
     seeds: list[list[np.ndarray]] = [[] for _ in range(256)]
     _deal(seeds, text, left)
     large: list[list[np.ndarray]] = [[] for _ in range(256)]
     small: list[list[np.ndarray]] = [[] for _ in range(256)]
-    large[text[n - 1]].append(np.array([n - 1]))
+    large[text[n - 1]].append(np.array([n - 1], left.dtype))
 
     def pass_over(buckets: list, key: int, wanted: bool) -> None:
         """Deal what stands before a bucket's suffixes. What falls into the same
