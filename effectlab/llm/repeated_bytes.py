@@ -57,7 +57,8 @@ def anchors(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     end = valid.copy()
     end[:-1] &= ~valid[1:] | (anchor[1:] != anchor[:-1])
-    return np.searchsorted(at, first, "right") - 1, first, np.flatnonzero(end), h[anchor[first]]
+    # 48 bits are enough: anchors that meet by chance are told apart by their bytes.
+    return np.searchsorted(at, first, "right") - 1, first, np.flatnonzero(end), h[anchor[first]] >> np.uint64(16)
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
