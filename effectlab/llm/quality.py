@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ BUCKETS, DIM = 1 << 16, 8
 NGRAMS = (3, 4)
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 40_000_000
+SCORED_BYTES = 1_000_000  # at a time; the features take some fifty times that
 EPOCHS, RATE = 4, 2.0
 THRESHOLD = 0.3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -81,7 +81,7 @@ def train(texts: list[str | None], labels: list[int], seed: int = 7) -> Model:
         return Model(np.zeros(BUCKETS), bias[1])
     docs: list[tuple[np.ndarray, np.ndarray]] = []
     column = pa.array(texts, pa.string())
-    for first, last in batches_of(column):
+    for first, last in batches_of(column, SCORED_BYTES):
         groups = list(_groups(column.slice(first, last - first)))
         for i in range(last - first):
             parts = [b[s[i] : e[i]] for b, s, e in groups]
@@ -142,11 +142,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with the column ``quality_score``; only ``text`` is read for it."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        parts = [sent.value.scores(column.slice(a, b - a)) for a, b in batches_of(column)]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        parts = [sent.value.scores(texts.slice(a, b - a)) for a, b in batches_of(texts, SCORED_BYTES)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return docs.withColumn("quality_score", scored("text"))
 
