@@ -71,7 +71,13 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around the shared anchors of each text."""
+    """The bytes around the shared anchors of each text.
+
+    Of equal pieces in a batch only those of the smallest document id go on. The
+    others repeat an earlier document from end to end, so they become finished
+    ranges (``stop`` is set, ``piece`` is null) and a passage that very many
+    documents hold doesn't fill the task of its anchor.
+    """
     for batch in batches:
         for a, b in batches_of(batch.column(1)):
             data, at = text_bytes(batch.column(1).slice(a, b - a))
@@ -81,15 +87,26 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = np.unique(lists.flatten().to_numpy())
             keep = np.isin(h.view(np.int64), shared)
             text, first, last, h = text[keep], first[keep], last[keep], h[keep]
-            raw = data.tobytes()
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "h": pa.array(h.view(np.int64)),
-                    "doc_id": pa.array(ids[text]),
-                    "start": pa.array(first - at[text]),
-                    "piece": pa.array([raw[i : j + MATCH] for i, j in zip(first.tolist(), last.tolist())], pa.binary()),
-                }
-            )
+            raw, doc = data.tobytes(), ids[text]
+            pieces = pa.array([raw[i : j + MATCH] for i, j in zip(first.tolist(), last.tolist())], pa.binary())
+            which = pieces.dictionary_encode().indices.to_numpy()
+            least = np.full(len(which), np.iinfo(np.int64).max)
+            np.minimum.at(least, which, doc)
+            done = doc > least[which]
+            yield _piece_rows(h[~done].view(np.int64), doc[~done], (first - at[text])[~done], piece=pieces.filter(pa.array(~done)))
+            # Neighbouring finished pieces of a text make one range.
+            text, first, last = text[done], first[done], last[done]
+            new = np.append(True, (text[1:] != text[:-1]) | (first[1:] != last[:-1] + 1))[: len(text)]
+            end = np.append(new[1:], True)[: len(text)]
+            doc, begin = ids[text[new]], at[text[new]]
+            yield _piece_rows(doc, doc, first[new] - begin, stop=last[end] + MATCH - begin)
+
+
+def _piece_rows(h: np.ndarray, doc_id: np.ndarray, start: np.ndarray, stop=None, piece=None) -> pa.RecordBatch:
+    stop = pa.nulls(len(h), pa.int64()) if stop is None else pa.array(stop)
+    piece = pa.nulls(len(h), pa.binary()) if piece is None else piece
+    columns = [pa.array(h), pa.array(doc_id), pa.array(start), stop, piece]
+    return pa.RecordBatch.from_arrays(columns, ["h", "doc_id", "start", "stop", "piece"])
 
 
 def _marked(table: pa.Table) -> pa.RecordBatch:
@@ -121,10 +138,15 @@ def _marked(table: pa.Table) -> pa.RecordBatch:
 
 
 def _marked_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted pieces in shares of whole anchors of about ``SHARE_BYTES``."""
+    """Sorted pieces in shares of whole anchors of about ``SHARE_BYTES``. Finished
+    ranges pass through."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in chain(batches, [None]):
+        if batch is not None:
+            done = batch.filter(batch["stop"].is_valid())
+            yield pa.RecordBatch.from_arrays([done["doc_id"], done["start"], done["stop"]], ["doc_id", "a", "b"])
+            batch = batch.filter(batch["stop"].is_null())
         if batch is not None and batch.num_rows:
             held.append(batch)
             size += batch.nbytes
@@ -170,7 +192,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = materialize(seen.mapInArrow(_shared, "h long, doc_id long"))
     by_doc = shared.groupBy("doc_id").agg(F.collect_list("h").alias("shared"))
     pieces = rows.join(by_doc, "doc_id").select("doc_id", "text", "shared")
-    pieces = pieces.mapInArrow(_pieces, "h long, doc_id long, start long, piece binary")
+    pieces = pieces.mapInArrow(_pieces, "h long, doc_id long, start long, stop long, piece binary")
     return pieces.repartition(n, "h").sortWithinPartitions("h").mapInArrow(_marked_shares, "doc_id long, a long, b long")
 
 

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,3 +58,12 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, share):
 
 def test_no_documents(spark):
     assert rb.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_copies_in_one_batch_send_on_one_set_of_pieces():
+    text = "".join(random.Random(5).choice("abcdefgh ") for _ in range(400))
+    _, _, _, h = rb.anchors(np.frombuffer(text.encode(), np.uint8), np.array([0, 400]))
+    columns = [pa.array(range(90)), pa.array([text] * 90), pa.array([h.view(np.int64).tolist()] * 90, pa.list_(pa.int64()))]
+    rows = pa.Table.from_batches(rb._pieces(iter([pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "shared"])]))).to_pylist()
+    assert {r["doc_id"] for r in rows if r["piece"] is not None} == {0}
+    assert [(r["doc_id"], r["start"], r["stop"]) for r in rows if r["piece"] is None] == [(k, 0, 400) for k in range(1, 90)]
