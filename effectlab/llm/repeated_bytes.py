@@ -118,14 +118,14 @@ def _marked(table: pa.Table) -> pa.RecordBatch:
     np.minimum.at(least, which, ids)
     order = suffix_array(data)
     group = np.cumsum(~repeats(data, order, MATCH)) - 1
-    piece = np.searchsorted(at, order, "right") - 1
-    whole = order + MATCH <= at[piece + 1]
+    size = np.diff(at)
+    whole = (np.arange(MATCH, len(data) + MATCH) <= np.repeat(at[1:], size))[order]
     earliest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, group[whole], least[piece[whole]])
+    np.minimum.at(earliest, group[whole], np.repeat(least, size)[order[whole]])
     first = np.empty(len(data), np.int64)
     first[order] = np.where(whole, earliest[group], np.iinfo(np.int64).max)
     # Every window of every occurrence of a piece, and the runs of marked ones.
-    n = np.diff(at)[which] - MATCH + 1
+    n = size[which] - MATCH + 1
     row = np.repeat(np.arange(len(n)), n)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
     hit = first[at[which[row]] + offset] < ids[row]

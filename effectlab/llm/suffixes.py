@@ -25,13 +25,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     left = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32 if n < 1 << 31 else np.int64)
     if len(left) > 1:
         order = _induce(text, smaller, left)
-        is_left = np.zeros(n, bool)
-        is_left[left] = True
-        order = order[is_left[order]]
+        number = np.full(n, -1, left.dtype)
+        number[left] = np.arange(len(left))
+        place = number[order]
+        place = place[place >= 0]
         padded = np.concatenate([text, np.zeros(8, np.uint8)])
         # A substring reaches to the start of the next one, that byte included.
         size = np.append(np.diff(left) + 1, n - left[-1] + 1)
-        place = np.searchsorted(left, order)
         inside = np.minimum(size, n - left)
         hashes = hash_slices(padded, left, inside) + (size > inside).astype(np.uint64)
         new = np.append(True, hashes[place[1:]] != hashes[place[:-1]])
