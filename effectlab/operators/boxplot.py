@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from effectlab.operators.joins import null_safe_join
 from effectlab.operators.profiling import APPROX_ACCURACY
 from effectlab.operators.ranking import QUARTILES, exact_quantiles
-from effectlab.session import materialize
+from effectlab.session import materialize, materialize_counted
 
 
 def _quartiles(points: DataFrame, group: str, value: str, approx: bool) -> DataFrame:
@@ -51,9 +51,9 @@ def boxplot_stats(points: DataFrame, group: str = "label", value: str = "price_m
     materialised once first.
     """
     points = materialize(points.select(group, value))
-    f = fences(points, group, value, approx)
+    f, n_groups = materialize_counted(fences(points, group, value, approx))
     v = F.col(value)
-    joined = null_safe_join(points.select(group, value), f, [group], how="inner")
+    joined = null_safe_join(points, f, [group], how="inner", right_rows=n_groups)
     agg = joined.groupBy(group).agg(
         F.first("n").alias("n"),
         F.first("q1").alias("q1"),
@@ -74,10 +74,10 @@ def boxplot_stats(points: DataFrame, group: str = "label", value: str = "price_m
 def boxplot_outliers(points: DataFrame, group: str = "label", value: str = "price_millions", approx: bool = False) -> DataFrame:
     """The points beyond their group's whiskers, with the point columns."""
     points = materialize(points)
-    f = fences(points, group, value, approx).select(group, "_lo_fence", "_hi_fence")
+    f, n_groups = materialize_counted(fences(points, group, value, approx).select(group, "_lo_fence", "_hi_fence"))
     v = F.col(value)
     return (
-        null_safe_join(points, f, [group], how="inner")
+        null_safe_join(points, f, [group], how="inner", right_rows=n_groups)
         .where((v < F.col("_lo_fence")) | (v > F.col("_hi_fence")))
         .select(*points.columns)
     )

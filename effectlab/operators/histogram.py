@@ -3,8 +3,8 @@
 A value ``x`` falls in bin ``j = ceil(x / w - 0.5)``, the right-closed
 interval ``(w j - w/2, w j + w/2]`` with centre ``w j``. Every index from the
 smallest to the largest occupied one is returned, empty bins with count 0.
-Counting is a partial + final hash aggregate; only the occupied-range bounds
-(two numbers) go to the driver to lay out the empty bins.
+Counting is a partial + final hash aggregate, written once; only the
+occupied-range bounds (two numbers) go to the driver to lay out the empty bins.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effectlab.operators.joins import null_safe_join
+from effectlab.session import materialize, materialize_counted
 
 
 def bin_index(x: F.Column, width: float) -> F.Column:
@@ -21,6 +22,7 @@ def bin_index(x: F.Column, width: float) -> F.Column:
 
 
 def _layout(counts: DataFrame, width: float, facet: str | None) -> DataFrame:
+    counts, n_counts = materialize_counted(counts)
     bounds = counts.agg(F.min("bin_index").alias("lo"), F.max("bin_index").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         cols = ([facet] if facet else []) + ["bin_index", "bin_center", "count"]
@@ -32,7 +34,7 @@ def _layout(counts: DataFrame, width: float, facet: str | None) -> DataFrame:
         grid = counts.select(facet).distinct().select(facet, bins)
     else:
         grid = counts.sparkSession.range(1).select(bins)
-    filled = null_safe_join(grid, counts, [*keys, "bin_index"], how="left")
+    filled = null_safe_join(grid, counts, [*keys, "bin_index"], how="left", right_rows=n_counts)
     return filled.select(
         *keys,
         F.col("bin_index").cast("long"),
@@ -62,6 +64,7 @@ def histogram_bins(values: DataFrame, column: str, bins: int) -> DataFrame:
     result is one row with index 0, centre equal to the value and the count
     of values.
     """
+    values = materialize(values)
     v = F.col(column)
     stats = values.where(v.isNotNull()).agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")).first()
     if stats is None or stats["n"] == 0:

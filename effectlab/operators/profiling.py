@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from effectlab.functions.parsing import level_text
 from effectlab.operators.ranking import QUARTILES, exact_quantiles
+from effectlab.session import materialize_counted
 
 # Approximate quantiles: Spark's percentile_approx keeps a sketch whose rank
 # error is at most n / accuracy; 10,000 gives 0.01% of the rows.
@@ -75,7 +76,8 @@ def group_effects(df: DataFrame, key: str, mu: float | None, target: str = "sale
 def keep_if_enough_groups(groups: DataFrame, min_groups: int) -> DataFrame:
     """All rows of a grouped table when it has at least ``min_groups`` rows,
     else none: a count filter applied to the number of groups."""
-    return groups if groups.count() >= min_groups else groups.limit(0)
+    groups, n = materialize_counted(groups)
+    return groups if n >= min_groups else groups.limit(0)
 
 
 def first_per_group(
@@ -92,7 +94,7 @@ def first_per_group(
     rows = df if bound is None else df.where(F.col(value) < F.lit(bound))
     return rows.groupBy(value).agg(
         (F.first(F.col(value)) / F.lit(scale)).alias("price_millions"),
-        F.min_by(level_text(F.col(label)), F.col(key)).alias("label"),
+        level_text(F.min_by(F.col(label), F.col(key))).alias("label"),
     ).select(value, "price_millions", "label")
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectlab.session import checked_broadcast, materialize
+from effectlab.session import checked_broadcast, materialize, materialize_counted
 
 SERIES = "_series"
 
@@ -54,14 +54,15 @@ def loess(
     stats = pts.groupBy(SERIES).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max")
     ).withColumn("_q", F.floor(F.col("_n") * F.lit(span)).cast("long"))
+    stats, n_series = materialize_counted(stats)
     step = (F.col("_max") - F.col("_min")) / F.lit(float(grid - 1))
     grid_pts = stats.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index")
     ).withColumn("_x0", F.col("_min") + F.col("grid_index") * step)
 
-    # The grid has ``grid`` rows per series and is broadcast (after a size
-    # check), so the pairs are built where the points are, not in one task.
-    pairs = pts.join(checked_broadcast(grid_pts), SERIES).withColumn("_d", F.abs(F.col("_x") - F.col("_x0")))
+    # The grid has ``grid`` rows per series and is broadcast up to a checked
+    # size, so the pairs are built where the points are, not in one task.
+    pairs = pts.join(checked_broadcast(grid_pts, known_rows=n_series * grid), SERIES).withColumn("_d", F.abs(F.col("_x") - F.col("_x0")))
     by_grid = Window.partitionBy(SERIES, "grid_index")
     pairs = pairs.withColumn("_rank", F.row_number().over(by_grid.orderBy("_d")))
     pairs = pairs.withColumn("_h", F.max(F.when(F.col("_rank") == F.col("_q"), F.col("_d"))).over(by_grid))
@@ -96,24 +97,24 @@ def loess(
         + 2 * a1 * a2 * wq[3]
         + a2 * a2 * wq[4]
     )
-    fitted = sums.select(
+    fitted, n_fitted = materialize_counted(sums.select(
         SERIES,
         F.col("grid_index").cast("int"),
         F.col("x").cast("double"),
         fit.alias("fit"),
         F.when(solvable, F.sqrt(F.greatest(norm2, F.lit(0.0)))).alias("_lnorm"),
-    )
+    ))
 
     # Residual scale: the grid fit interpolated linearly to each point.
     left = fitted.select(SERIES, F.col("grid_index").alias("_i"), F.col("fit").alias("_f0"))
     right = fitted.select(SERIES, (F.col("grid_index") - 1).alias("_i"), F.col("fit").alias("_f1"))
     pos = F.try_divide(F.col("_x") - F.col("_min"), F.when(step > 0, step))
-    located = pts.join(checked_broadcast(stats), SERIES).withColumn(
+    located = pts.join(checked_broadcast(stats, known_rows=n_series), SERIES).withColumn(
         "_i", F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(grid - 2)).cast("int")
     ).withColumn("_t", F.coalesce(pos - F.col("_i"), F.lit(0.0)))
     located = located.withColumn("_i", F.coalesce(F.col("_i"), F.lit(0)))
-    interp = located.join(checked_broadcast(left), [SERIES, "_i"], "left").join(
-        checked_broadcast(right), [SERIES, "_i"], "left"
+    interp = located.join(checked_broadcast(left, known_rows=n_fitted), [SERIES, "_i"], "left").join(
+        checked_broadcast(right, known_rows=n_fitted), [SERIES, "_i"], "left"
     )
     resid = F.col("_y") - (F.col("_f0") * (1 - F.col("_t")) + F.coalesce(F.col("_f1"), F.col("_f0")) * F.col("_t"))
     enp = 3.0 / span

@@ -169,6 +169,12 @@ class SalesModels:
         scored = score(self.validation_cells(), self.prefix_fit(k), unseen=unseen, lambdas=[0.0])
         return rmse_from_cells(scored, unseen=unseen).select("rmse", "n", "n_unseen")
 
+    def order_rmse(self, factors: list[str]) -> DataFrame:
+        """``rmse, n, n_unseen`` of unshrunk effects fitted in the given order."""
+        fit = fit_effects(self.train_cells(), factors, [0.0], self.mu)
+        scored = score(self.validation_cells(), fit, unseen="zero", lambdas=[0.0])
+        return rmse_from_cells(scored, unseen="zero").select("rmse", "n", "n_unseen")
+
     def shrunk_fit(self) -> EffectFit:
         """Shrunk effects in the order borough, building, zip, commercial, at
         every lambda of the grid."""

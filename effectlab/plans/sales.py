@@ -542,14 +542,10 @@ def honest_score(spark: SparkSession, m: prep.SalesModels) -> DataFrame:
 
 
 def effect_order_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Both factor orders at lambda 0, with their validation RMSE."""
+    """Validation RMSE of both factor orders without shrinkage (lambda 0)."""
     m = prep.models(spark, folder)
-    nested = m.nested_rmse(4).first()
-    shrunk = m.sweep().where(F.col("lambda") == 0.0).first()
-    rows = [
-        (",".join(NESTED_FACTORS), nested["rmse"], nested["n_unseen"]),
-        (",".join(SHRUNK_FACTORS), None if shrunk is None else shrunk["rmse"], nested["n_unseen"]),
-    ]
+    scores = [(order, m.order_rmse(order).first()) for order in (NESTED_FACTORS, SHRUNK_FACTORS)]
+    rows = [(",".join(order), s["rmse"], s["n_unseen"]) for order, s in scores]
     return spark.createDataFrame(rows, "factor_order string, rmse double, n_unseen bigint")
 
 
