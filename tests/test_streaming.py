@@ -5,10 +5,12 @@ CSV files are split into clean rows and quarantined lines."""
 from __future__ import annotations
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
 from effectlab.operators.cleaning import clean_sales
+from effectlab.plans import sale_streams, sales
 from effectlab.schema import CSV_HEADER, SALE_FIELDS, SALE_RECORDS_SCHEMA
 from effectlab.streaming import ingest
 
@@ -66,3 +68,11 @@ def test_csv_stream_splits_clean_rows_and_quarantine(spark, tmp_path):
     assert [(r["file_name"], r["line_no"], r["sale_price"]) for r in clean] == [("sales_b1.csv", 2, 650000.0)]
     assert [(r["line_no"], r["line"]) for r in bad] == [(3, '"1,PARK')]
     assert ingest.read_batches(spark, table).where(F.col("zipcode") != 10001).count() == 0
+
+
+def test_streamed_sale_table_equals_the_batch_jobs(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    clean = sales.clean_sales(spark, folder)
+    streamed = sale_streams.sales_ingest_stream(spark, folder).select(*clean.columns)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, clean.collect()))
+    assert sum(r["n"] for r in sale_streams.weekly_mean_stream(spark, folder).collect()) == clean.count()
