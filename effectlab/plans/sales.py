@@ -120,14 +120,19 @@ def clean_feed(parsed: DataFrame) -> DataFrame:
     return clean_operator(parsed, key=["file_name", "line_no"])
 
 
-def sales_csv_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def sales_csv_ingest(
+    spark: SparkSession, folder: str, out_dir: str | None = None, csv_files: str | None = None
+) -> DataFrame:
     """Feed lines -> parsed -> clean table, with bad lines quarantined.
 
+    The lines come from the folder's table of delivered lines, or from the CSV
+    files under ``csv_files`` if that is given.
     Both tables are written (replacing earlier output); the clean table is
     returned, read back.
     """
-    out = out_dir or prep.job_folder(spark, "sales_csv_ingest", folder)
-    classified = _classified_feed(spark, folder)
+    out = out_dir or prep.job_folder(spark, "sales_csv_ingest", csv_files or folder)
+    lines = feed.read_feed_files(spark, csv_files) if csv_files else sale_feed_lines(spark, folder)
+    classified = feed.classify_lines(lines)
     feed.quarantine(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
     clean_feed(feed.parsed_fields(classified)).write.mode("overwrite").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
