@@ -182,7 +182,8 @@ def test_ingest_rerun_replaces_tables(spark, tmp_path):
 
 def test_training_profile_writes_every_table(spark, tmp_path):
     rows = sales.training_profile(spark, folder("sf0.001"), out_dir=str(tmp_path / "profile")).collect()
-    assert len(rows) == 14 and all(r["rows"] > 0 for r in rows)
+    assert len(rows) == 15 and "weekly_price_trend" in {r["table"] for r in rows}
+    assert all(r["rows"] > 0 for r in rows)
 
 
 def _plan(df) -> str:
