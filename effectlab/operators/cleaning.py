@@ -59,9 +59,10 @@ def clean_sales(
 
     ``raw`` holds the 21 text fields; ``key`` names the columns that identify
     a row (default: ``record_id``, renamed ``sale_id``). ``price_rule`` is
-    ``"number"`` (the price read as a number must exceed 1,000) or ``"text"``
+    ``"number"`` (the price read as a number must exceed 1,000), ``"text"``
     (the price text must sort after ``'1000'``, as a text comparison before
-    any number is read). With ``with_sale_time`` the row keeps
+    any number is read) or ``"missing"`` (the sales that ``"number"`` drops for
+    their price: it is no number or at most 1,000). With ``with_sale_time`` the row keeps
     ``sale_seconds``, the time of day written with the sale date (0 for
     midnight or no time), for the weekly profile.
     """
@@ -72,13 +73,15 @@ def clean_sales(
     typed = typed_sale_columns(raw)
     zip_ok = typed["zipcode"].isNotNull() & (typed["zipcode"] != 0)
     if price_rule == "number":
-        price_ok = typed["sale_price"] > PRICE_FLOOR
+        price_ok = F.col("sale_price").isNotNull() & (typed["sale_price"] > PRICE_FLOOR)
     elif price_rule == "text":
-        price_ok = price_text_passes(F.col("sale_price"))
+        price_ok = F.col("sale_price").isNotNull() & price_text_passes(F.col("sale_price"))
+    elif price_rule == "missing":
+        price_ok = typed["sale_price"].isNull() | (typed["sale_price"] <= PRICE_FLOOR)
     else:
-        raise ValueError(f"price_rule must be 'number' or 'text', not {price_rule!r}")
-    # The two IS NOT NULL tests are implied by the filter; stated on the raw
-    # columns they are pushed to the Parquet scan.
-    kept = raw.where(F.col("sale_price").isNotNull() & F.col("zip_code").isNotNull() & price_ok & zip_ok)
+        raise ValueError(f"price_rule must be 'number', 'text' or 'missing', not {price_rule!r}")
+    # The IS NOT NULL tests are implied by the filter; stated on the raw columns
+    # they are pushed to the Parquet scan.
+    kept = raw.where(F.col("zip_code").isNotNull() & price_ok & zip_ok)
     extra = [time_of_day_seconds("sale_date").alias("sale_seconds")] if with_sale_time else []
     return kept.select(*key_cols, *[typed[c].alias(c) for c in CLEAN_COLUMNS], *extra)

@@ -63,12 +63,14 @@ def with_grid(df: DataFrame, lambdas: Sequence[float]) -> DataFrame:
 class EffectFit:
     """A fitted model: ``mu``, the factor order and one effect table per
     factor with columns ``lambda``, the factor, ``n`` and ``effect``.
-    ``rows`` holds an upper bound on each table's rows (its written count)."""
+    ``rows`` holds an upper bound on each table's rows (its written count).
+    A fit per group also has the group's columns ``by`` in each table."""
 
     mu: float
     factors: list[str]
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
+    by: tuple[str, ...] = ()
 
     def effects(self) -> DataFrame:
         """Long table ``lambda, factor, level, n, effect``, level as text."""
@@ -88,8 +90,11 @@ class EffectFit:
         return out
 
 
-def fit_effects(train_cells: DataFrame, factors: Sequence[str], lambdas: Sequence[float], mu: float) -> EffectFit:
-    """Fit the sequential shrunk effects at every value of ``lambdas``.
+def fit_effects(
+    train_cells: DataFrame, factors: Sequence[str], lambdas: Sequence[float], mu: float, by: Sequence[str] = ()
+) -> EffectFit:
+    """Fit the sequential shrunk effects at every value of ``lambdas``, and in
+    each group of the columns ``by`` (all groups in the same plan).
 
     The residual sum of factor ``k`` at level ``v`` is
     ``S(v) - mu N(v) - sum over earlier factors j and their levels u of
@@ -101,24 +106,24 @@ def fit_effects(train_cells: DataFrame, factors: Sequence[str], lambdas: Sequenc
     combinations. Each table is materialised with its row count, the bound
     used to broadcast it.
     """
-    fit = EffectFit(mu=mu, factors=list(factors))
+    fit = EffectFit(mu=mu, factors=list(factors), by=tuple(by))
     for k, f in enumerate(factors):
-        level = train_cells.groupBy(f).agg(F.sum("n").alias("n"), F.sum("sum_y").alias("_s"))
+        level = train_cells.groupBy(*by, f).agg(F.sum("n").alias("n"), F.sum("sum_y").alias("_s"))
         parts = [
             with_grid(level, lambdas).select(
-                LAMBDA, f, F.col("n").cast("long").alias("n"), (F.col("_s") - F.col("n") * F.lit(float(mu))).alias("_r")
+                *by, LAMBDA, f, F.col("n").cast("long").alias("n"), (F.col("_s") - F.col("n") * F.lit(float(mu))).alias("_r")
             )
         ]
         for g in factors[:k]:
-            pair = train_cells.groupBy(f, g).agg(F.sum("n").alias("_c"))
-            earlier = fit.tables[g].select(LAMBDA, g, F.col("effect").alias("_e"))
-            joined = null_safe_join(pair, earlier, [g], how="inner", right_rows=fit.rows[g])
-            parts.append(joined.select(LAMBDA, f, F.lit(0).cast("long").alias("n"), (-F.col("_c") * F.col("_e")).alias("_r")))
+            pair = train_cells.groupBy(*by, f, g).agg(F.sum("n").alias("_c"))
+            earlier = fit.tables[g].select(*by, LAMBDA, g, F.col("effect").alias("_e"))
+            joined = null_safe_join(pair, earlier, [*by, g], how="inner", right_rows=fit.rows[g])
+            parts.append(joined.select(*by, LAMBDA, f, F.lit(0).cast("long").alias("n"), (-F.col("_c") * F.col("_e")).alias("_r")))
         terms = parts[0]
         for extra in parts[1:]:
             terms = terms.unionByName(extra)
         table, rows = materialize_counted(
-            terms.groupBy(LAMBDA, f).agg(
+            terms.groupBy(*by, LAMBDA, f).agg(
                 F.sum("n").alias("n"),
                 (F.sum("_r") / (F.sum("n") + F.col(LAMBDA))).alias("effect"),
             )
@@ -154,11 +159,11 @@ def score(
         table = fit.tables[f]
         bound = fit.rows.get(f)
         if single:
-            lookup = table.select(f, F.col("effect").alias(e))
-            cur = null_safe_join(cur, lookup, [f], how="left", right_rows=bound)
+            lookup = table.select(*fit.by, f, F.col("effect").alias(e))
+            cur = null_safe_join(cur, lookup, [*fit.by, f], how="left", right_rows=bound)
         else:
-            lookup = table.select(LAMBDA, f, F.col("effect").alias(e))
-            cur = null_safe_join(cur, lookup, [LAMBDA, f], how="left", right_rows=bound)
+            lookup = table.select(*fit.by, LAMBDA, f, F.col("effect").alias(e))
+            cur = null_safe_join(cur, lookup, [*fit.by, LAMBDA, f], how="left", right_rows=bound)
         missing = missing | F.col(e).isNull()
         pred = pred + (F.coalesce(F.col(e), F.lit(0.0)) if unseen == "zero" else F.col(e))
     temp = [f"_e{i}" for i in range(len(fit.factors))]
@@ -170,7 +175,8 @@ def rmse_from_cells(scored: DataFrame, by: Sequence[str] = (), unseen: str = "ze
 
     ``sum((y - p)^2)`` over a cell is ``m2 + n (mean - p)^2``. Returns ``by``,
     ``rmse``, ``n`` and ``n_unseen``. With ``unseen="null"`` a group holding a
-    row without prediction has a null RMSE, as a plain mean would give.
+    row without prediction has a null RMSE, as a plain mean would give. So has a
+    model without training rows, whose mean is NaN.
     """
     sse = F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_y") - F.col("prediction"), 2))
     n = F.sum("n")
@@ -180,7 +186,8 @@ def rmse_from_cells(scored: DataFrame, by: Sequence[str] = (), unseen: str = "ze
         rmse = F.when(F.sum(F.when(F.col("prediction").isNull(), 1).otherwise(0)) > 0, F.lit(None)).otherwise(
             F.sqrt(F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_y") - F.col("prediction"), 2)) / n)
         )
+    rmse = F.nullif(rmse.cast("double"), F.lit(float("nan")))
     return (
         scored.groupBy(*by)
-        .agg(rmse.cast("double").alias("rmse"), n.cast("long").alias("n"), n_unseen.cast("long").alias("n_unseen"))
+        .agg(rmse.alias("rmse"), n.cast("long").alias("n"), n_unseen.cast("long").alias("n_unseen"))
     )

@@ -208,3 +208,12 @@ class SalesModels:
 def models(spark: SparkSession, folder: str) -> SalesModels:
     """The models fitted on the folder's holdout split (memoised)."""
     return _memo(spark, folder, "models", lambda: SalesModels.from_split(split_rows(spark, folder)))
+
+
+def tuned_scores(rows: DataFrame, m: SalesModels) -> DataFrame:
+    """Rows scored with the tuned model. Without rows to tune it on, predictions
+    are null and every level is unseen."""
+    fit = m.tuned_fit()
+    if fit is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double")).withColumn("unseen", F.lit(True))
+    return score(rows, fit, unseen="zero")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from effectlab.functions.parsing import format_amount, level_text, plain_amount, round_to_week
 from effectlab.operators import boxplot, histogram, profiling, smoothing
 from effectlab.operators.cleaning import clean_sales as clean_operator
-from effectlab.operators.effects import score
 from effectlab.operators import evaluation
 from effectlab.operators.evaluation import improvement_pct, leaderboard
 from effectlab.operators.joins import null_safe_join
@@ -138,10 +137,34 @@ def sales_csv_ingest(
     return spark.read.parquet(f"{out}/clean")
 
 
+def load_csv_folder(spark: SparkSession, csv_files: str, out_dir: str, named_folders: bool = False) -> DataFrame:
+    """Load a folder of delivered CSV files and account for every line.
+
+    Writes the tables ``clean`` and ``quarantine`` under ``out_dir``, replacing
+    earlier output, and returns for each file how many of its lines are the header,
+    quarantined, dropped by the filter of clean sales, or clean.
+    """
+    lines = materialize(feed.classify_lines(feed.read_feed_files(spark, csv_files, named_folders)))
+    feed.quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean_feed(feed.parsed_fields(lines)).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    clean = spark.read.parquet(f"{out_dir}/clean").groupBy("file_name").agg(F.count(F.lit(1)).alias("_clean"))
+    of_kind = lambda kind: F.count_if(F.col("kind") == kind).cast("long")
+    files = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        of_kind("header").alias("n_header"),
+        of_kind("quarantine").alias("n_quarantined"),
+        of_kind("data").alias("_data"),
+    )
+    n_clean = F.coalesce("_clean", F.lit(0)).cast("long")
+    return files.join(clean, "file_name", "left").select(
+        "file_name", "n_lines", "n_header", "n_quarantined", (F.col("_data") - n_clean).alias("n_dropped"), n_clean.alias("n_clean")
+    )
+
+
 def score_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Score every clean feed sale with the tuned shrunk model."""
     rows = clean_feed(feed.parse_feed_lines(sale_feed_lines(spark, folder)))
-    scored = _tuned_scores(rows, prep.models(spark, folder))
+    scored = prep.tuned_scores(rows, prep.models(spark, folder))
     return scored.select("file_name", "line_no", "sale_price", "prediction", "unseen")
 
 
@@ -501,16 +524,7 @@ def predict_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each validation sale scored with the tuned shrunk model, flagging unseen levels."""
     m = prep.models(spark, folder)
     rows = m.validation.select("sale_id", *SHRUNK_FACTORS)
-    return _tuned_scores(rows, m).select("sale_id", "prediction", "unseen")
-
-
-def _tuned_scores(rows: DataFrame, m: prep.SalesModels) -> DataFrame:
-    """Rows scored with the tuned model. Without rows to tune it on, predictions
-    are null and every level is unseen."""
-    fit = m.tuned_fit()
-    if fit is None:
-        return rows.withColumn("prediction", F.lit(None).cast("double")).withColumn("unseen", F.lit(True))
-    return score(rows, fit, unseen="zero")
+    return prep.tuned_scores(rows, m).select("sale_id", "prediction", "unseen")
 
 
 def validation_residuals_by_borough(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,7 +532,7 @@ def validation_residuals_by_borough(spark: SparkSession, folder: str) -> DataFra
     to show where the model misses."""
     m = prep.models(spark, folder)
     residual = F.col("sale_price") - F.col("prediction")
-    return _tuned_scores(m.validation, m).groupBy("borough").agg(
+    return prep.tuned_scores(m.validation, m).groupBy("borough").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(residual).alias("mean_residual"),
         F.sqrt(F.avg(residual * residual)).alias("rmse"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from effectlab.functions import csv as csvf
 from effectlab.functions.parsing import blank_to_null
@@ -31,17 +33,30 @@ def lines_from_text(files: DataFrame, name_col: str = "file_name", text_col: str
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Physical lines of the CSV files under ``path``.
+# The text of a file, and its name if it lies in a folder named after it.
+_NAMED_FILES_SCHEMA = "value string, file_name string"
 
-    Each file is read whole (``wholetext``) so line numbers are exact; the
-    file name comes from the scan's ``_metadata`` column. Delivered files are
+
+def whole_files(reader: DataFrameReader | DataStreamReader, path: str, named_folders: bool = False) -> DataFrame:
+    """``file_name`` and whole text (``value``) of the CSV files under ``path``.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``. With ``named_folders``
+    each file lies in a folder ``file_name=<name>`` that carries its name, as
+    Spark writes them; otherwise its own name counts.
+    """
+    reader = reader.format("text").option("wholetext", "true")
+    if named_folders:
+        return reader.schema(_NAMED_FILES_SCHEMA).load(path).select("file_name", "value")
+    return reader.load(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+
+def read_feed_files(spark: SparkSession, path: str, named_folders: bool = False) -> DataFrame:
+    """Physical lines of the CSV files under ``path`` (see ``whole_files``).
+
+    Each file is read whole so line numbers are exact. Delivered files are
     bounded (a few thousand lines each), and files are spread over tasks.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
-    )
-    return lines_from_text(files)
+    return lines_from_text(whole_files(spark.read, path, named_folders))
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -105,18 +105,19 @@ def start_csv_ingest_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    named_folders: bool = False,
 ) -> StreamingQuery:
     """Parse CSV files landing in ``source_dir``; append clean rows to
     ``table_dir`` and bad lines to ``quarantine_dir``.
 
-    Each file is read whole so its lines keep their numbers. Both outputs of
+    Each file is read whole so its lines keep their numbers; ``named_folders``
+    says where its name stands (see ``feed.whole_files``). Both outputs of
     a micro-batch go to ``batch_id=<id>`` folders that a replay replaces.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(source_dir).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    classified = feed.classify_lines(feed.lines_from_text(files))
+    classified = feed.classify_lines(feed.lines_from_text(feed.whole_files(reader, source_dir, named_folders)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
