@@ -25,6 +25,7 @@ from effectlab.session import materialize, shuffle_partitions
 
 MATCH, GRAM = 50, 16
 SHARE_BYTES = 6_000_000
+ANCHOR_SLICE = 1_000_000
 
 
 def anchors(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -62,12 +63,16 @@ def anchors(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each anchor of a document once. Texts are taken in small slices, which stay in
+    the processor's cache and leave 16 bits for the number of a text in its slice."""
     for batch in batches:
-        for a, b in batches_of(batch.column(1)):
+        for a, b in batches_of(batch.column(1), ANCHOR_SLICE):
             text, _, _, h = anchors(*text_bytes(batch.column(1).slice(a, b - a)))
-            ids = batch.column(0).slice(a, b - a).to_numpy()
-            found = np.unique(np.stack([h.view(np.int64), ids[text]]), axis=1) if len(h) else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["h", "doc_id"])
+            texts, number = np.unique(text, return_inverse=True)
+            found = np.unique(h | number.astype(np.uint64) << np.uint64(48))
+            ids = batch.column(0).slice(a, b - a).to_numpy()[texts[(found >> np.uint64(48)).astype(np.int64)]]
+            h = (found & np.uint64((1 << 48) - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(h), pa.array(ids)], ["h", "doc_id"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +193,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     ranges may touch or overlap."""
     n = shuffle_partitions(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    seen = rows.mapInArrow(_anchor_rows, "h long, doc_id long").repartition(n, "h").sortWithinPartitions("h", "doc_id")
+    seen = rows.mapInArrow(_anchor_rows, "h long, doc_id long").repartition(n, "h").sortWithinPartitions("h")
     shared = materialize(seen.mapInArrow(_shared, "h long, doc_id long"))
     by_doc = shared.groupBy("doc_id").agg(F.collect_list("h").alias("shared"))
     pieces = rows.join(by_doc, "doc_id").select("doc_id", "text", "shared")
