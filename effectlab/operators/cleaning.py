@@ -82,6 +82,6 @@ def clean_sales(
         raise ValueError(f"price_rule must be 'number', 'text' or 'missing', not {price_rule!r}")
     # The IS NOT NULL tests are implied by the filter; stated on the raw columns
     # they are pushed to the Parquet scan.
-    kept = raw.where(F.col("zip_code").isNotNull() & price_ok & zip_ok)
+    kept = raw.where(price_ok & F.col("zip_code").isNotNull() & zip_ok)
     extra = [time_of_day_seconds("sale_date").alias("sale_seconds")] if with_sale_time else []
     return kept.select(*key_cols, *[typed[c].alias(c) for c in CLEAN_COLUMNS], *extra)

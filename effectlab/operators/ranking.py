@@ -17,8 +17,8 @@ order statistics, position ``(n - 1) p`` from 0), per group or overall:
 ``first_k_by_hash`` selects, per group, the ``k`` rows that come first in
 ``(hash, key)`` order — the same rows a window ``row_number() <= k`` would
 select — by counting rows per hash-prefix bucket and ranking only the rows
-of the one bucket that straddles the cut. The flag itself is a map-side
-expression plus a broadcast lookup of the few chosen rows.
+of the one bucket that straddles the cut. The flag itself is a comparison with
+the last row taken.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectlab.operators.joins import null_safe_join
-from effectlab.session import checked_broadcast, materialize, materialize_counted, shuffle_partitions
+from effectlab.session import materialize, shuffle_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -132,10 +132,9 @@ def first_k_by_hash(
     the same bucket counts, so no extra pass is needed.
 
     Rows are counted per (group, bucket); the running count finds the bucket
-    that holds each group's cut. Rows in earlier buckets are flagged by a
-    comparison, and only the rows of the cut bucket are ranked; the chosen
-    ones are joined back with a size-checked broadcast. No full table is
-    shuffled or rewritten.
+    that holds each group's cut, and only the rows of that bucket are ranked. The
+    last row taken in each group reaches the driver, and every row is compared with
+    it. No full table is shuffled, joined or rewritten.
     """
     bucket = F.conv(F.substr(F.col(hash_col), F.lit(1), F.lit(digits)), 16, 10).cast("long")
     tagged = df.withColumn("_bucket", bucket)
@@ -164,12 +163,10 @@ def first_k_by_hash(
         cut_bucket = F.when(is_g, F.lit(int(row["_cut"]))).otherwise(cut_bucket)
         take = F.when(is_g, F.lit(int(row["_take"]))).otherwise(take)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(hash_col, key))
-    chosen, n_chosen = materialize_counted(
-        tagged.where(F.col("_bucket") == cut_bucket)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= take)
-        .select(key, F.lit(True).alias("_chosen"))
-    )
-    out = tagged.join(checked_broadcast(chosen, known_rows=n_chosen), key, "left")
-    picked = (F.col("_bucket") < cut_bucket) | ((F.col("_bucket") == cut_bucket) & F.col("_chosen").isNotNull())
-    return out.withColumn(flag, picked).drop("_bucket", "_chosen")
+    # The last row taken in each group; a row is among the first k if it isn't after it.
+    last = tagged.where(F.col("_bucket") == cut_bucket).withColumn("_rank", rank).where(F.col("_rank") == take)
+    picked = F.lit(False)
+    for row in last.select(group, hash_col, key).collect():
+        up_to = (F.col(hash_col) < row[hash_col]) | ((F.col(hash_col) == row[hash_col]) & (F.col(key) <= row[key]))
+        picked = F.when(F.col(group) == F.lit(row[group]), up_to).otherwise(picked)
+    return df.withColumn(flag, picked)

@@ -50,8 +50,7 @@ def stratified_split(
 
     ``df`` should be materialised: it is read for the quartiles, the stratum
     counts and the labelling. ``key`` must be unique and non-null. The result
-    is a map-side view of ``df`` (a projection and one broadcast lookup), so
-    it need not be written again.
+    is a projection of ``df``, so it need not be written again.
     """
     cuts, n = cut_points(df, target)
     strata = df.withColumn("stratum", stratum_of(target, cuts)).withColumn(

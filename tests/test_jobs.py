@@ -223,3 +223,8 @@ def test_clean_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(sale_price), IsNotNull(zip_code)]" in plan
     for unused in ("neighborhood", "address", "apartment_number", "received_at", "land_square_feet"):
         assert unused not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_holdout_is_flagged_without_a_join(spark):
+    plan = _plan(sales.stratified_split(spark, folder("sf0.001")))
+    assert "Join" not in plan and "Exchange" not in plan
