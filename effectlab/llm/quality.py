@@ -24,7 +24,7 @@ NGRAMS = (3, 4)
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 40_000_000
 SCORED_BYTES = 1_000_000  # at a time; the features take some fifty times that
-EPOCHS, RATE = 4, 2.0
+STEPS, RATE = 16_000, 2.0  # of gradient descent, however many rows there are
 THRESHOLD = 0.3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,8 +91,9 @@ def train(texts: list[str | None], labels: list[int], seed: int = 7) -> Model:
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIM, 1 / DIM, (BUCKETS, DIM)).astype(np.float32)
     layer = np.zeros((2, DIM), np.float32)
-    steps, step = EPOCHS * len(docs), 0
-    for _ in range(EPOCHS):
+    passes = -(-STEPS // len(docs))
+    steps, step = passes * len(docs), 0
+    for _ in range(passes):
         for i in rng.permutation(len(docs)):
             rate = RATE * (1 - step / steps)
             step += 1
