@@ -3,9 +3,10 @@
 Iterative quantisation learns a rotation of the principal axes that makes the signs
 of a vector's coordinates a balanced code. Codes meet in several hash tables, each
 over a subset of their bits. Vectors that share a bucket are compared by the cosine
-of the original vectors, so no false link is kept. Width and number of the tables
-follow from the number of vectors: buckets keep their size, and so does the chance
-that a pair at the threshold meets.
+of the original vectors, so no false link is kept. Tables are added until pairs at
+exactly the threshold, made from a sample, meet often enough. Several rotations keep
+the tables from failing on the same pairs. The width of the tables is the one that
+costs least for the number of vectors.
 """
 
 from __future__ import annotations
@@ -25,45 +26,83 @@ from effectlab.session import materialize, materialize_counted, shuffle_partitio
 
 MIN_COSINE = 0.95
 SAMPLE = 10_000
-BUCKET = 32  # vectors in a bucket on average
-MISSED = 0.02  # chance to miss a pair of the cosine below
-DESIGN_COSINE = 0.97
+PAIRS = 4_096  # made pairs of each kind
+MISSED = 0.02  # chance to miss a pair at the threshold
+TURNS = 8  # rotations, each with a code of up to 64 bits
+COPY = 256  # comparisons that cost as much as one more copy of a vector
 CHUNK = 1_000  # larger buckets are compared chunk by chunk
 
 
 @dataclass
 class Codes:
-    """A learned projection to codes, and the bits of each hash table."""
+    """Learned projections to codes, and the hash tables: the code that each looks at
+    and the bits it takes."""
 
     mean: np.ndarray
-    rotation: np.ndarray
-    masks: list[int]
+    turns: list[np.ndarray]
+    tables: list[tuple[int, int]]
 
     def of(self, vectors: np.ndarray) -> np.ndarray:
-        bits = (vectors - self.mean) @ self.rotation > 0
-        padded = np.zeros((len(vectors), 64), bool)
-        padded[:, : bits.shape[1]] = bits
-        return np.packbits(padded, axis=1, bitorder="little").view("<u8")[:, 0]
-
-
-def learn_codes(sample: np.ndarray, n: int, rounds: int = 50, seed: int = 5) -> Codes:
-    """Iterative quantisation of unit vectors, with tables for ``n`` vectors."""
+        """One row of codes for each vector."""
+        codes = np.zeros((len(vectors), len(self.turns)), np.uint64)
+        for i, turn in enumerate(self.turns):
+            padded = np.zeros((len(vectors), 64), bool)
+            padded[:, : turn.shape[1]] = (vectors - self.mean) @ turn > 0
+            codes[:, i] = np.packbits(padded, axis=1, bitorder="little").view("<u8")[:, 0]
+        return codes
+
+
+def _pairs_at(cosine: float, sample: np.ndarray, rng: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of unit vectors at exactly this cosine: one vector is of the sample, the
+    other lies off it in any direction or, in the second kind, towards another one."""
+    own = sample[np.arange(PAIRS) % len(sample)]
+    pairs = []
+    for way in (rng.normal(size=own.shape), sample[rng.integers(len(sample), size=PAIRS)]):
+        way = way - (way * own).sum(axis=1, keepdims=True) * own
+        way /= np.maximum(np.linalg.norm(way, axis=1, keepdims=True), 1e-9)
+        pairs.append((own, cosine * own + math.sqrt(max(0.0, 1 - cosine**2)) * way))
+    return pairs
+
+
+def _tables(differ: list[np.ndarray], size: int, n: int, rng: np.random.Generator) -> list[tuple[int, int]]:
+    """The cheapest tables for ``n`` vectors in which all but ``MISSED`` of the pairs
+    of each kind meet, given the bits in which their codes differ."""
+    best, least = [(0, 0)], COPY + n  # one bucket for all
+    for width in range(1, min(size, max(1, n.bit_length())) + 1):
+        tables, missed = [], [np.ones(len(d), bool) for d in differ]
+        cost = COPY + n / 2**width
+        while (len(tables) + 1) * cost < least and max(m.mean() for m in missed) > MISSED:
+            turn = len(tables) % TURNS
+            mask = sum(1 << int(b) for b in rng.permutation(size)[:width])
+            tables.append((turn, mask))
+            missed = [m & (d[:, turn] & np.uint64(mask) != 0) for m, d in zip(missed, differ)]
+        if max(m.mean() for m in missed) <= MISSED:
+            best, least = tables, len(tables) * cost
+    return best
+
+
+def learn_codes(sample: np.ndarray, n: int, cosine: float = MIN_COSINE, rounds: int = 50, seed: int = 5) -> Codes:
+    """Iterative quantisation of unit vectors, with tables in which pairs of ``n``
+    vectors meet if their cosine is ``cosine`` or more. Rotations suit the vectors they
+    are learned from better than others, so the tables are tried on the other half."""
     rng = np.random.default_rng(seed)
+    sample, others = (sample[::2], sample[1::2]) if len(sample) > 1 else (sample, sample)
     mean = sample.mean(axis=0)
     centred = sample - mean
     size = min(64, sample.shape[1])
     axes = np.linalg.svd(centred.T @ centred)[0][:, :size]
     spread = centred @ axes
-    turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(spread @ turn > 0, 1.0, -1.0).T @ spread)
-        turn = (left @ right).T
-    width = min(size, max(4, math.ceil(math.log2(max(2, n / BUCKET)))))
-    agree = (1 - math.acos(DESIGN_COSINE) / math.pi) ** width
-    tables = math.ceil(math.log(MISSED) / math.log(1 - agree))
-    order = np.concatenate([rng.permutation(size) for _ in range(1 + tables * width // size)])
-    masks = [sum({1 << int(b) for b in order[t * width : (t + 1) * width]}) for t in range(tables)]
-    return Codes(mean, axes @ turn, masks)
+    turns = []
+    for _ in range(TURNS):
+        turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
+        for _ in range(rounds):
+            left, _, right = np.linalg.svd(np.where(spread @ turn > 0, 1.0, -1.0).T @ spread)
+            turn = (left @ right).T
+        turns.append(axes @ turn)
+    codes = Codes(mean, turns, [])
+    differ = [codes.of(a) ^ codes.of(b) for a, b in _pairs_at(cosine, others, rng)]
+    codes.tables = _tables(differ, size, n, rng)
+    return codes
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -78,7 +117,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
-def _compare(ids, copies, codes, vectors, chunks, place, masks, cosine) -> dict[str, np.ndarray]:
+def _compare(ids, copies, codes, vectors, chunks, place, tables, cosine) -> dict[str, np.ndarray]:
     """Links within a bucket, or between two chunks of it. A pair counts in the
     first table in which it shares a bucket."""
     table, first, second = place
@@ -87,8 +126,8 @@ def _compare(ids, copies, codes, vectors, chunks, place, masks, cosine) -> dict[
     a, b = x[a], y[b]
     differ = codes[a] ^ codes[b]
     new = a < b if first == second else np.ones(len(a), bool)
-    for mask in masks[:table]:
-        new &= differ & np.uint64(mask) != 0
+    for turn, mask in tables[:table]:
+        new &= differ[:, turn] & np.uint64(mask) != 0
     a, b = a[new], b[new]
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     some = links > 0
@@ -97,16 +136,19 @@ def _compare(ids, copies, codes, vectors, chunks, place, masks, cosine) -> dict[
 
 def _links(vectors: DataFrame, codes: Codes, cosine: float) -> DataFrame:
     """``rep``, ``links`` and ``root`` (a vector it is connected to) by bucket."""
-    masks = codes.masks
+    tables, turns = codes.tables, len(codes.turns)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = codes.of(_unit(batch.column(2))) if batch.num_rows else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.view(np.int64))], ["rep", "copies", "embedding", "code"])
-
-    rows = materialize(vectors.mapInArrow(coded, "rep long, copies long, embedding array<float>, code long"))
-    signed = [int(np.uint64(m).astype(np.int64)) for m in masks]
-    keys = F.array(*(F.struct(F.lit(t).alias("t"), F.col("code").bitwiseAND(F.lit(m)).alias("v")) for t, m in enumerate(signed)))
+            found = codes.of(_unit(batch.column(2))) if batch.num_rows else np.zeros((0, turns), np.uint64)
+            ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * turns)
+            found = pa.ListArray.from_arrays(ends, pa.array(found.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], ["rep", "copies", "embedding", "code"])
+
+    rows = materialize(vectors.mapInArrow(coded, "rep long, copies long, embedding array<float>, code array<long>"))
+    signed = [(turn, int(np.uint64(mask).astype(np.int64))) for turn, mask in tables]
+    value = lambda turn, mask: F.col("code")[turn].bitwiseAND(F.lit(mask).cast("long"))
+    keys = F.array(*(F.struct(F.lit(t).alias("t"), value(*own).alias("v")) for t, own in enumerate(signed)))
     keyed = rows.select("*", F.explode(keys).alias("key"))
     sizes = rows.select(F.explode(keys).alias("key")).groupBy("key").count().filter("count > 1")
     keyed = keyed.join(sizes, "key").withColumn("n", F.ceil(F.col("count") / CHUNK).cast("int"))
@@ -134,11 +176,12 @@ def _links(vectors: DataFrame, codes: Codes, cosine: float) -> DataFrame:
                 continue
             whole = table.slice(0, cuts[-1])
             ids, copies, chunks = (whole[c].to_numpy() for c in ("rep", "copies", "chunk"))
-            own, units = whole["code"].to_numpy().view(np.uint64), _unit(whole["embedding"].combine_chunks())
+            own = whole["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, turns)
+            units = _unit(whole["embedding"].combine_chunks())
             out = []
             for a, b in zip(cuts, cuts[1:]):
                 at = int(place[0, a]), int(place[2, a]), int(place[3, a])
-                out.append(_compare(ids[a:b], copies[a:b], own[a:b], units[a:b], chunks[a:b], at, masks, cosine))
+                out.append(_compare(ids[a:b], copies[a:b], own[a:b], units[a:b], chunks[a:b], at, tables, cosine))
             yield pa.RecordBatch.from_pydict({k: pa.array(np.concatenate([o[k] for o in out])) for k in out[0]})
 
     parts = dealt.repartition(shuffle_partitions(vectors.sparkSession), "t", "v", "i", "j")
@@ -172,7 +215,7 @@ def link_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
         usable.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")).select("rep", "copies", "embedding")
     )
     sample = classes.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).select("embedding").toArrow()
-    codes = learn_codes(_unit(sample["embedding"].combine_chunks()), n)
+    codes = learn_codes(_unit(sample["embedding"].combine_chunks()), n, cosine)
     links = materialize(_links(classes, codes, cosine))
     groups = connected(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     found = classes.join(links.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")

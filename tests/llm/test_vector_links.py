@@ -51,6 +51,21 @@ def test_recall_on_embeddings(spark):
     assert sum(found.values()) >= 0.95 * sum(n for n, _ in expected.values())
 
 
+@pytest.mark.parametrize("n, shift", [(50_000, 0), (1_000_000, 0), (1_000_000, 1), (100_000_000, 0)])
+def test_pairs_from_the_threshold_on_meet_however_many_vectors(n, shift):
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    rng = np.random.default_rng(3)
+    common = shift * unit(rng.normal(size=(1, 64)))
+    sample, a = (unit(unit(rng.normal(size=(5_000, 64))) + common) for _ in range(2))
+    codes = vector_links.learn_codes(sample, n, 0.95)
+    for cosine in (0.95, 0.96, 0.97):
+        off = rng.normal(size=a.shape)
+        off = unit(off - (off * a).sum(axis=1, keepdims=True) * a)
+        differ = codes.of(a) ^ codes.of(cosine * a + (1 - cosine**2) ** 0.5 * off)
+        met = np.any([differ[:, turn] & np.uint64(mask) == 0 for turn, mask in codes.tables], axis=0)
+        assert met.mean() >= 0.97
+
+
 def test_no_vectors(spark):
     assert vector_links.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     assert vector_links.link_vectors(spark.createDataFrame([(1, None, "x", 1)], VECTORS)).count() == 1
