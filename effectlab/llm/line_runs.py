@@ -6,6 +6,9 @@ so one round is a sort of distinct pairs, spread over range partitions. Suffixes
 that share their first ``m`` lines form an interval of the suffix array whose
 common prefix is at least ``m`` long; its earliest suffix is the original and the
 others are copies. Lines that occur once can't be in a copy and are left out.
+
+A line too short to count as a run is a copy all the same if many documents hold it,
+such as a license line between texts that differ.
 """
 
 from __future__ import annotations
@@ -16,14 +19,20 @@ from pyspark.sql import functions as F
 from effectlab.session import materialize, shuffle_partitions
 
 MIN_WORDS = 10
+COMMON_DOCS = 50  # documents that hold a short line, from which on it is removed
+# Scripts written without spaces; two of their characters count as a word.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line: document, place, hash and number of words (at
-    least 1, so that a run of blank lines counts as well)."""
+    """One row for each line: document, place, hash, number of words (at least 1,
+    so that a run of blank lines counts as well) and whether it is blank."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    words = F.greatest(F.lit(1), F.length("line") - F.length(F.translate("line", " ", "")) + 1)
-    return rows.select("doc_id", "version", "pos", F.xxhash64("line").alias("r0"), words.alias("words"))
+    spaced = F.length("line") - F.length(F.translate("line", " ", "")) + 1
+    unspaced = F.length(F.regexp_replace("line", f"[^{UNSPACED}]+", "")) / 2
+    unspaced = F.when(F.octet_length("line") > F.length("line"), unspaced).otherwise(0).cast("int")
+    words, blank = F.greatest(F.lit(1), spaced, unspaced), ~F.col("line").rlike(r"\S")
+    return rows.select("doc_id", "version", "pos", F.xxhash64("line").alias("r0"), words.alias("words"), blank.alias("blank"))
 
 
 def _double(suffixes: DataFrame, k: int) -> DataFrame:
@@ -38,18 +47,31 @@ def _double(suffixes: DataFrame, k: int) -> DataFrame:
     return materialize(paired.join(ranks, [f"r{k}", "after"], "left").drop("after"))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _common_lines(lines: DataFrame, min_words: int, common_docs: int) -> DataFrame:
+    """The places of short lines held by ``common_docs`` documents or more, but for
+    the first place of each."""
+    short = lines.filter((F.col("words") < min_words) & ~F.col("blank")).select("r0", "doc_id", "version", "pos")
+    held = short.groupBy("r0", "doc_id", "version").agg(F.min("pos").alias("pos"))
+    first = held.groupBy("r0").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = short.join(first.filter(F.col("n") >= common_docs), "r0").filter(F.struct("doc_id", "pos") > F.col("first"))
+    return copies.select("doc_id", "version", "pos")
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int = COMMON_DOCS) -> DataFrame:
     """``doc_id``, ``version`` (a hash of the text) and ``removed`` (places of
     lines) of documents with lines in a run that occurs earlier.
 
-    A run counts if it has ``min_words`` words or more. Earlier means in a document
-    with a smaller id, or further up in the same one.
+    A run counts if it has ``min_words`` words or more, or if it is a line with text
+    that ``common_docs`` documents or more hold. Earlier means in a document with a
+    smaller id, or further up in the same one.
     """
     lines = _lines(docs)
     often = lines.groupBy("r0").count().filter("count > 1").select("r0")
     lines = lines.join(often, "r0").distinct()
     by_place = Window.partitionBy("doc_id", "version").orderBy("pos")
     suffixes = materialize(lines.withColumn("run", F.col("pos") - F.row_number().over(by_place)))
+    common = _common_lines(suffixes, min_words, common_docs)
+    suffixes = suffixes.drop("blank")
     levels = (min_words - 1).bit_length() if min_words > 1 else 0
     for k in range(levels):
         suffixes = _double(suffixes, k)
@@ -71,17 +93,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     first = found.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     copies = found.join(first, "key").filter(place > F.col("first"))
     covered = copies.select("doc_id", "version", F.explode(F.sequence("pos", F.col("pos") + F.col("key.m") - 1)).alias("pos"))
-    return covered.groupBy("doc_id", "version").agg(F.collect_set("pos").alias("removed"))
+    return covered.union(common).groupBy("doc_id", "version").agg(F.collect_set("pos").alias("removed"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int = COMMON_DOCS) -> DataFrame:
     """``docs`` without the lines of repeated runs, with the counts ``n_lines``
     and ``n_removed``. All rows stay, even if no line is left (the text is then
     empty). Null texts stay null and have no lines. Rows with equal id and text
     count as one document, so none of them is a copy of another.
     """
     rows = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    removed = repeated_lines(rows, min_words).select(
+    removed = repeated_lines(rows, min_words, common_docs).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("removed").alias("_removed")
     )
     same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version"))

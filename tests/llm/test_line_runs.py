@@ -45,3 +45,17 @@ def test_equal_rows_and_no_rows(spark):
     found = run(spark, [(1, line), (1, line), (2, line), (None, line)], 10)
     assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, line), (1, line), (1, line), (2, "")]
     assert run(spark, [], 10) == []
+
+
+def test_short_lines_of_many_documents(spark):
+    nine, rare = "one two three four five six seven eight nine", "held by a few"
+    docs = [(k, f"own {k}\n{nine}\nmore {k}\n\nlast {k}" + f"\n{rare}" * (k < 49)) for k in range(60)]
+    found = {r.doc_id: r.text for r in run(spark, docs, 10)}
+    assert found == {k: t if k == 0 else t.replace(f"{nine}\n", "") for k, t in docs}
+
+
+def test_long_lines_without_spaces(spark):
+    long, short = "这一行文字没有空格但是它很长所以应该算作重复", "这一行很短"
+    docs = [(k, f"own {k}\n{long}\nmore {k}\n{short}") for k in range(3)]
+    found = {r.doc_id: r.text for r in run(spark, docs, 10)}
+    assert found == {k: t if k == 0 else t.replace(f"{long}\n", "") for k, t in docs}
