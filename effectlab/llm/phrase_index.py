@@ -227,11 +227,11 @@ def search_index(index: DataFrame, items: DataFrame, id_col: str = "item_id", te
     )
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Index ``docs`` and find ``items`` in them (see ``search_index``)."""
     spark = docs.sparkSession
     path = output_folder(spark, "phrase-index")
-    write_index(docs, path)
+    write_index(docs, path, id_col)
     return search_index(spark.read.schema(INDEX_SCHEMA).parquet(path), items)
 
 

@@ -25,3 +25,15 @@ def test_run_on_odd_and_on_no_documents(spark, tmp_path):
         spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
     spark.createDataFrame([], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_with_null_and_repeated_ids(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    table = lambda rows: spark.createDataFrame([(k, text(t), "en", "x", 1) for k, t in rows], DOCS).repartition(3)
+    left = lambda docs: sorted(((r.doc_id or 0, r.text.split("0")[0]) for r in docs.collect()))
+    docs = table([(None, "a"), (None, "b"), (1, "c"), (1, "c"), (1, "c"), (2, "d"), (2, "c"), (None, "d")])
+    assert left(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == [(0, "a"), (0, "b"), (1, "c"), (2, "d")]
+
+    spark.createDataFrame([("1", text("leak"))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table([(None, "a"), (None, "leak"), (1, "b"), (1, "leak")])
+    assert left(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == [(0, "a"), (1, "b")]
