@@ -138,12 +138,16 @@ def score(
     fit: EffectFit,
     unseen: str = "zero",
     lambdas: Sequence[float] | None = None,
+    steps: bool = False,
 ) -> DataFrame:
     """Add ``prediction`` and ``unseen`` (some level absent from training).
 
     ``df`` holds the factor columns (rows or cells). With ``lambdas`` every
     row is scored at each grid value and keeps a ``lambda`` column; without,
     the fit must hold a single lambda and no ``lambda`` column is added.
+    With ``steps`` the array column ``steps`` is added too. It holds the prediction,
+    whether a level was unseen and the fewest training rows at any level, after the
+    mean alone, after the first factor, and so on.
     """
     if unseen not in ("zero", "null"):
         raise ValueError("unseen must be 'zero' or 'null'")
@@ -154,22 +158,40 @@ def score(
         cur = with_grid(df, lambdas)
     pred: Column = F.lit(float(fit.mu))
     missing: Column = F.lit(False)
+    least: Column = F.lit(None).cast("long")
+    step = lambda: F.struct(pred.alias("prediction"), missing.alias("unseen"), least.alias("level_rows"))
+    taken = [step()]
     for i, f in enumerate(fit.factors):
         e = f"_e{i}"
+        rows = [F.col("n").alias(f"_n{i}")] if steps else []
         table = fit.tables[f]
         bound = fit.rows.get(f)
         if single:
-            lookup = table.select(*fit.by, f, F.col("effect").alias(e))
+            lookup = table.select(*fit.by, f, F.col("effect").alias(e), *rows)
             cur = null_safe_join(cur, lookup, [*fit.by, f], how="left", right_rows=bound)
         else:
-            lookup = table.select(*fit.by, LAMBDA, f, F.col("effect").alias(e))
+            lookup = table.select(*fit.by, LAMBDA, f, F.col("effect").alias(e), *rows)
             cur = null_safe_join(cur, lookup, [*fit.by, LAMBDA, f], how="left", right_rows=bound)
         missing = missing | F.col(e).isNull()
         pred = pred + (F.coalesce(F.col(e), F.lit(0.0)) if unseen == "zero" else F.col(e))
-    temp = [f"_e{i}" for i in range(len(fit.factors))]
+        if steps:
+            own = F.coalesce(f"_n{i}", F.lit(0))
+            least = F.least(least, own)
+            taken.append(step())
+    if steps:
+        cur = cur.withColumn("steps", F.array(*taken))
+    temp = [f"_{x}{i}" for i in range(len(fit.factors)) for x in "en"]
     return cur.withColumn("prediction", pred).withColumn("unseen", missing).drop(*temp)
 
 
+def nested_rmses(cell_table: DataFrame, fit: EffectFit, by: Sequence[str] = (), unseen: str = "zero") -> DataFrame:
+    """``rmse_from_cells`` of the mean alone, of the mean and the first effect, and so
+    on, from one chain of lookups. ``model`` is the number of effects."""
+    scored = score(cell_table, fit, unseen=unseen, steps=True).drop("prediction", "unseen")
+    each = scored.select("*", F.posexplode("steps").alias("model", "step")).select("*", "step.prediction", "step.unseen")
+    return rmse_from_cells(each, by=[*by, "model"], unseen=unseen)
+
+
 def rmse_from_cells(scored: DataFrame, by: Sequence[str] = (), unseen: str = "zero") -> DataFrame:
     """RMSE over the rows behind scored cells, per group of ``by``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from effectlab.functions.parsing import level_text
 from effectlab.operators.ranking import QUARTILES, exact_quantiles
-from effectlab.session import materialize_counted
+from effectlab.session import checked_broadcast, materialize_counted
 
 # Approximate quantiles: Spark's percentile_approx keeps a sketch whose rank
 # error is at most n / accuracy; 10,000 gives 0.01% of the rows.
@@ -90,12 +90,22 @@ def first_per_group(
 ) -> DataFrame:
     """One row per distinct ``value``: ``value``, the value over ``scale`` as
     ``price_millions``, and ``label`` (as text) of the row with the smallest
-    ``key`` at that value. Rows with ``value >= bound`` are left out."""
+    ``key`` at that value. Rows with ``value >= bound`` are left out.
+
+    A 64-bit hash stands for a text label until the end. Spark can only hash-aggregate
+    values of fixed width; with texts, every task would sort all its rows.
+    """
     rows = df if bound is None else df.where(F.col(value) < F.lit(bound))
-    return rows.groupBy(value).agg(
-        (F.first(F.col(value)) / F.lit(scale)).alias("price_millions"),
-        level_text(F.min_by(F.col(label), F.col(key))).alias("label"),
-    ).select(value, "price_millions", "label")
+    text = isinstance(df.schema[label].dataType, T.StringType)
+    code = F.when(F.col(label).isNotNull(), F.xxhash64(label)) if text else F.col(label)
+    firsts = rows.groupBy(value).agg(F.min_by(code, F.col(key)).alias("_code"))
+    if text:
+        names = rows.where(F.col(label).isNotNull()).select(F.xxhash64(label).alias("_code"), F.col(label).alias("label")).distinct()
+        names, n_names = materialize_counted(names)
+        firsts = firsts.join(checked_broadcast(names, known_rows=n_names), "_code", "left")
+    else:
+        firsts = firsts.withColumn("label", level_text(F.col("_code")))
+    return firsts.select(value, (F.col(value) / F.lit(scale)).alias("price_millions"), "label")
 
 
 def _summary_long(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:

@@ -66,6 +66,32 @@ def rank_ranges(df: DataFrame, value: str, by: Sequence[str] = (), blocks: int |
     return ranked.withColumn("_end", F.col("_before") + within).withColumn("_start", F.col("_end") - F.col("_cnt"))
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], value: str, blocks: int | None = None) -> DataFrame:
+    """``df`` plus ``rank`` (from 1, without gaps), ``running`` (the sum of ``value`` up
+    to the row) and ``total`` (over all rows), in the given order, which must be unique.
+
+    Rows are range-partitioned; each block adds what the blocks before it hold. For
+    values of 0 or more, ``running`` never falls and ends at ``total`` exactly.
+    """
+    n_blocks = blocks or shuffle_partitions(df.sparkSession)
+    within = Window.partitionBy("_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = df.repartitionByRange(n_blocks, *order).withColumn("_blk", F.spark_partition_id())
+    placed = materialize(placed)
+    placed = placed.withColumns({"_rank": F.count(F.lit(1)).over(within), "_run": F.sum(value).over(within)})
+    # One row for each block.
+    blocked = placed.groupBy("_blk").agg(F.max("_rank").alias("_n"), F.max("_run").alias("_sum"))
+    before, whole = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1), Window.orderBy("_blk")
+    offsets = blocked.select(
+        "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_ranks"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_sums"), F.sum("_sum").over(whole).alias("_total"),
+    )
+    offsets = offsets.withColumn("total", F.max("_total").over(Window.partitionBy(F.lit(0))))
+    joined = null_safe_join(placed, offsets, ["_blk"], "inner", right_rows=n_blocks)
+    return joined.withColumns({"rank": F.col("_ranks") + F.col("_rank"), "running": F.col("_sums") + F.col("_run")}).select(
+        *df.columns, "rank", "running", "total"
+    )
+
+
 def _value_at(rank: Column, value: str) -> Column:
     return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col(value)))
 

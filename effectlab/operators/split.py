@@ -14,9 +14,10 @@ from ``first_k_by_hash``: no step sorts a whole stratum in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from effectlab.operators.joins import null_safe_join
 from effectlab.operators.ranking import exact_quantiles, first_k_by_hash, hash_bucket_digits
 
 
@@ -58,3 +59,22 @@ def stratified_split(
     )
     digits = hash_bucket_digits(n)
     return first_k_by_hash(strata, "stratum", "_hash", key, flag, digits, fraction=fraction).drop("_hash")
+
+
+def deal_folds(df: DataFrame, folds: int, group: str = "stratum", key: str = "sale_id", seed: int = 1) -> DataFrame:
+    """``df`` plus ``fold``: the rows of each group, in the order of the holdout, go to
+    folds 1 to ``folds`` in turn, starting with 1 in every group.
+
+    A row's place is the number of rows in earlier hash buckets plus its place in its
+    own, so no task sorts a whole group.
+    """
+    n = df.count()
+    tagged = df.withColumn("_hash", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
+    tagged = tagged.withColumn("_bucket", F.substr("_hash", F.lit(1), F.lit(hash_bucket_digits(n))))
+    counts = tagged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy("_hash", key))
+    placed = null_safe_join(tagged.withColumn("_place", place), before, [group, "_bucket"], "inner")
+    fold = (F.pmod(F.col("_before") + F.col("_place") - 1, F.lit(folds)) + 1).cast("int")
+    return placed.withColumn("fold", fold).drop("_hash", "_bucket", "_place", "_before")

@@ -10,13 +10,14 @@ the same way.
 from __future__ import annotations
 
 import hashlib
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.operators.cleaning import clean_sales
-from effectlab.operators.effects import EffectFit, cells, fit_effects, rmse_from_cells, score
+from effectlab.operators.effects import EffectFit, cells, fit_effects, nested_rmses, rmse_from_cells, score
 from effectlab.operators.evaluation import best_lambda
 from effectlab.operators.split import stratified_split
 from effectlab.schema import CLEAN_COLUMNS, NESTED_FACTORS, SHRUNK_FACTORS
@@ -34,11 +35,12 @@ _SEEN: dict[tuple[str, str], str] = {}
 
 
 def _table_state(spark: SparkSession, folder: str) -> str:
-    """Names, sizes and modification times of the sale table's files."""
+    """Names, sizes and modification times of the sale table's files. Times of access
+    are left out, as reading a table doesn't change it."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{folder}/sale_records.parquet")
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return "\n".join(status.toString() for status in files.listStatus(path))
+    return re.sub(r"access_time=\d+", "", "\n".join(status.toString() for status in files.listStatus(path)))
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build):
@@ -155,19 +157,19 @@ class SalesModels:
         """Unshrunk effects in the order borough, commercial, building, zip."""
         return self._get("nested", lambda: fit_effects(self.train_cells(), NESTED_FACTORS, [0.0], self.mu))
 
-    def prefix_fit(self, k: int) -> EffectFit:
-        """The first ``k`` nested factors (the fit is sequential, so their
-        tables are those of the four-factor fit)."""
-        full = self.nested_fit()
-        keep = full.factors[:k]
-        return EffectFit(
-            mu=full.mu, factors=keep, tables={f: full.tables[f] for f in keep}, rows={f: full.rows[f] for f in keep}
-        )
+    def nested_scores(self, unseen: str = "zero") -> DataFrame:
+        """``model`` (the number of nested effects, 0 to 4), ``rmse``, ``n`` and
+        ``n_unseen`` of all unshrunk models (materialised)."""
+
+        def build():
+            return materialize(nested_rmses(self.validation_cells(), self.nested_fit(), unseen=unseen))
+
+        return self._get(f"nested_scores_{unseen}", build)
 
     def nested_rmse(self, k: int, unseen: str = "zero") -> DataFrame:
         """``rmse, n, n_unseen`` of the mean plus the first ``k`` nested effects."""
-        scored = score(self.validation_cells(), self.prefix_fit(k), unseen=unseen, lambdas=[0.0])
-        return rmse_from_cells(scored, unseen=unseen).select("rmse", "n", "n_unseen")
+        own = self.nested_scores(unseen).where(F.col("model") == k)
+        return own.agg(*(F.max(c).alias(c) for c in ("rmse", "n", "n_unseen")))  # one row, also without sales
 
     def order_rmse(self, factors: list[str]) -> DataFrame:
         """``rmse, n, n_unseen`` of unshrunk effects fitted in the given order."""

@@ -569,10 +569,8 @@ def effect_order_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _leaderboard_rows(m: prep.SalesModels, unseen: str) -> list[tuple[int, str, float | None]]:
-    rows = []
-    for k in range(5):
-        r = m.nested_rmse(k, unseen=unseen).first()
-        rows.append((k + 1, METHODS[k], r["rmse"]))
+    nested = {r["model"]: r["rmse"] for r in m.nested_scores(unseen).collect()}
+    rows = [(k + 1, METHODS[k], nested.get(k)) for k in range(5)]
     best = m.best(unseen=unseen)
     rows.append((6, METHODS[5], None if best is None else best[1]))
     return rows

@@ -505,6 +505,22 @@ SCORE_FEED_SALES_SQL = _with(
 ) + "SELECT file_name, line_no, sale_price, pred AS prediction, unseen FROM f_scored WHERE lam = (SELECT \"lambda\" FROM best)"
 
 
+# The five latest earlier sales of the same kind for each sale without a real price.
+COMPARABLE_SALES_SQL = _with(_CLEAN_CTE, f"""known AS (
+    SELECT min(sale_id) AS id, c.zipcode, c.building, c.sale_date, c.sale_price
+    FROM clean c JOIN sale_records r ON r.record_id = c.sale_id
+    GROUP BY c.zipcode, c.building, c.sale_date, c.sale_price, {', '.join(f'r.{f}' for f in SALE_FIELDS)}
+),
+fits AS (
+    SELECT s.sale_id, k.id, k.sale_date, k.sale_price,
+           row_number() OVER (PARTITION BY s.sale_id ORDER BY k.sale_date DESC, k.id) AS place
+    FROM typed s JOIN known k ON k.zipcode = s.zipcode AND k.building = s.building AND k.sale_date < s.sale_date
+    WHERE (s.sale_price IS NULL OR s.sale_price <= 1000) AND s.zipcode <> 0
+)""") + """SELECT sale_id, CAST(place AS INTEGER) AS rank, id AS comparable_id, sale_date AS comparable_date,
+       sale_price AS comparable_price
+FROM fits WHERE place <= 5"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -561,4 +577,5 @@ def reference_sql() -> dict[str, str]:
         "model_comparison": MODEL_COMPARISON_SQL,
         "leaderboard_strict_unseen": LEADERBOARD_STRICT_UNSEEN_SQL,
         "effect_order_comparison": EFFECT_ORDER_COMPARISON_SQL,
+        "comparable_sales": COMPARABLE_SALES_SQL,
     }

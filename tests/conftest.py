@@ -7,6 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from model_checks import make_sales
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,3 +26,8 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="effectlab-ckpt-"))
     yield session
+
+
+@pytest.fixture(scope="session")
+def made_up_sales():
+    return make_sales()

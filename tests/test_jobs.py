@@ -4,11 +4,13 @@ and checks of their physical plans."""
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from effectlab.operators import boxplot
 from effectlab.operators.cleaning import clean_sales
 from effectlab.plans import prepared as prep
 from effectlab.plans import sales
@@ -141,10 +143,9 @@ def test_trends_match_numpy_and_bands_contain_fit(spark, trend, points, x):
     assert [r["grid_index"] for r in rows] == list(range(80))
     ref = _loess_numpy([p[x] for p in pts], [p["price_millions"] for p in pts])
     for r, e in zip(rows, ref):
-        if r["fit"] is None:
-            continue
-        assert r["lower"] <= r["fit"] <= r["upper"]
+        assert (r["fit"] is None) == (e is None)
         if e is not None:
+            assert r["lower"] <= r["fit"] <= r["upper"]
             assert r["fit"] == pytest.approx(e, rel=1e-6, abs=1e-9)
 
 
@@ -228,3 +229,21 @@ def test_clean_scan_prunes_columns_and_pushes_filters(spark):
 def test_holdout_is_flagged_without_a_join(spark):
     plan = _plan(sales.stratified_split(spark, folder("sf0.001")))
     assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("group", ["year_month", "building_class", "borough"])
+def test_price_labels_are_hash_aggregated(spark, group):
+    path = folder("sf0.001")
+    points = sales.distinct_price_labels(spark, path, group=group)
+    for df in (points, boxplot.fences(points, "label", "price_millions"), boxplot.boxplot_stats(points), boxplot.boxplot_outliers(points)):
+        assert "SortAggregate" not in _plan(df)
+
+
+def test_a_table_that_was_only_read_counts_as_unchanged(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/sale_records.parquet")
+    before = prep._table_state(spark, str(tmp_path))
+    for file in (tmp_path / "sale_records.parquet").iterdir():
+        os.utime(file, ns=(file.stat().st_atime_ns + 10**12, file.stat().st_mtime_ns))
+    assert prep._table_state(spark, str(tmp_path)) == before
+    spark.range(6).write.mode("overwrite").parquet(f"{tmp_path}/sale_records.parquet")
+    assert prep._table_state(spark, str(tmp_path)) != before

@@ -8,7 +8,7 @@ import datetime
 import duckdb
 import pytest
 
-from effectlab.plans import sales
+from effectlab.plans import comparables, sales
 from effectlab.plans.sales_sql import reference_sql
 
 from table_checks import assert_same_rows, folder
@@ -35,7 +35,7 @@ def _plain(v):
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_job_matches_reference_sql(spark, name, which):
     path = folder(which)
-    job = getattr(sales, name)
+    job = getattr(comparables if name == "comparable_sales" else sales, name)
     df = job(spark, path)
     con = _duck(path)
     expected_rel = con.sql(reference_sql()[name])
