@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from effectlab.llm import rans
@@ -67,7 +67,7 @@ def _shard(part: int, shard: int, keys: list, ids: list[bytes]) -> pa.RecordBatc
 
 def write_store(
     docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Tokenise every whole text, append ``end_id`` to each document and write
     the store to the new folder ``path`` in ascending id order.
@@ -90,7 +90,7 @@ def write_store(
                     keys.append(key)
                     ids.append(found + end)
                     size += len(found) // 4 + 1
-                    if size >= SHARD_TOKENS:
+                    if size >= shard_tokens:
                         yield _shard(part, shard, keys, ids)
                         keys, ids, size, shard = [], [], 0, shard + 1
         if keys:
@@ -144,12 +144,8 @@ def read_digest(spark: SparkSession, path: str) -> DataFrame:
     for part, n in parts:
         offsets.append((part, total))
         total += n
-    earlier = sizes.alias("a").join(
-        sizes.alias("b"), F.expr("a.part = b.part AND b.shard < a.shard"), "left"
-    )
-    earlier = earlier.groupBy(F.col("a.part").alias("part"), F.col("a.shard").alias("shard")).agg(
-        F.coalesce(F.sum("b.n"), F.lit(0)).alias("in_part")
-    )
+    before = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sizes.select("part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("in_part"))
     starts = earlier.join(F.broadcast(spark.createDataFrame(offsets, "part int, offset long")), "part")
     rows = store.mapInArrow(
         digest, "part int, shard int, doc_id long, before long, n_tokens long, ids_crc32 long"

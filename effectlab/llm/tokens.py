@@ -41,13 +41,12 @@ class TextEncoder:
     ids are the ids of its space-led chunks, one after the other. Each distinct
     chunk is encoded once and remembered, which is several times faster than
     encoding running text and gives the same ids. Texts with runs of white space
-    that contain spaces, and tokenizers of other kinds, are encoded whole.
-    Strings of special tokens count as ordinary text.
+    that contain spaces, texts with a string that the tokenizer knows as a token of its
+    own (such as an end mark), and tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._remember = remember
         self._first: dict[str, bytes] = {}
         self._spaced: dict[str, bytes] = {}
@@ -58,6 +57,8 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         split = spec.get("pre_tokenizer") or {}
+        own = [re.escape(t["content"]) for t in spec.get("added_tokens") or []]
+        self._uncut = re.compile("|".join([_INNER_SPACE.pattern, *own]))
         self._by_chunk = (
             split.get("type") == "ByteLevel"
             and not split.get("add_prefix_space")
@@ -107,7 +108,7 @@ class TextEncoder:
         if len(self._spaced) > self._remember:
             self._spaced.clear()
             self._first.clear()
-        parts = [None if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
+        parts = [None if self._uncut.search(t) else t.split(" ") for t in texts]
         cut = [p for p in parts if p]
         self._learn(self._first, {p[0] for p in cut}, "")
         first, spaced = self._first, self._spaced

@@ -12,14 +12,13 @@ from effectlab.llm.tokens import encoder, tokenizer_file
 # Texts made up for the tests: white space in odd places, marks, other scripts.
 ODD = [
     "", " ", "  ", "   ", "a  b", "a   b", "a \n b", "a\n \nb", " a", "it's  we're 's", "x \n", "é\xa0 b",
-    "a\t b  \n", "<|endoftext|> hi", "a b ", "Zwei Wörter, und\nmehr.", "数据 分析", "x,\ny", "ab12 3,4", "word.\nNext,",
+    "a\t b  \n", "<|endoftext|> hi", "hi <|endoftext|> yo", "a<|endoftext|>b c <|endoftext", "<|endoftext|>", "a b ", "Zwei Wörter, und\nmehr.", "数据 分析", "x,\ny", "ab12 3,4", "word.\nNext,",
 ]
 DOCS = "doc_id long, text string, source string, sequence_id long, part int"
 
 
 def plain(texts):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
@@ -71,7 +70,13 @@ def test_store_round_trip(spark, tmp_path):
         start += len(ids)
 
 
-def test_store_of_several_shards_and_of_no_rows(spark, tmp_path, monkeypatch):
+def test_store_of_several_shards_and_of_no_rows(spark, tmp_path):
+    texts = [f"document {i} " * (i % 7) for i in range(300)]
+    token_store.write_store(spark.createDataFrame(rows(texts), DOCS).repartition(5), str(tmp_path / "many"), shard_tokens=50)
+    assert spark.read.parquet(str(tmp_path / "many")).count() > 20
+    found = token_store.read_digest(spark, str(tmp_path / "many")).orderBy("doc_id").collect()
+    lengths = [len(x) + 1 for x in plain(texts)]
+    assert [(r.start, r.n_tokens) for r in found] == [(sum(lengths[:i]), n) for i, n in enumerate(lengths)]
     docs = spark.createDataFrame(rows([]), DOCS)
     token_store.write_store(docs, str(tmp_path / "none"))
     assert token_store.read_digest(spark, str(tmp_path / "none")).count() == 0
