@@ -1,7 +1,7 @@
 """Personal data in texts: fixed rules, and more spans by weak supervision.
 
 The rules find e-mail addresses, IP addresses, card and phone numbers. Looser
-patterns propose further spans, such as ``jo (at) example (dot) com``. Three kinds
+patterns propose further spans of all four kinds, such as national phone numbers. Three kinds
 of labelers vote on every proposal: the rules, word lists, and the words before it.
 Expectation maximisation estimates how reliable each labeler is from the counts of
 vote patterns, and its posteriors train a classifier over features of the span.
@@ -20,47 +20,61 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effectlab.llm.expressions import let, running_sums
 from effectlab.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive quantifiers and look-behinds keep the search linear in long runs of
-# letters or digits; they don't change what matches.
+# letters or digits; they don't change what matches. Runs of fewer than 13 digits can't
+# be card numbers, and most numbers in texts are shorter.
 RULES = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _MARK = {"email": "@", "phone": "+"}
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 
+# Looser ways to write the same: "jo (at) example (dot) com", 10[.]0[.]0[.]1, card numbers
+# with dots, and phone numbers as written in the US, France, Germany and Spain.
+_DOT = r"(?:\[\.\]|\(\.\)|\[dot\]|\(dot\))"
 PROPOSALS = {
     "email": r"(?<![\w.])[\w.]{1,64} ?[(\[](?:at|AT)[)\]] ?[\w-]{1,64}(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[a-z]{2,12})++",
-    "phone": r"(?<![0-9.+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
+    "ip": rf"(?<![0-9.])[0-9]{{1,3}}(?: ?{_DOT} ?[0-9]{{1,3}}){{3}}(?![0-9])",
+    "card": r"(?<![0-9._/])[0-9]{4}(?:[._/][0-9]{4}){2}[._/][0-9]{1,7}(?![0-9._/])",
+    "phone": r"(?<![0-9.+-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4}"
+    r"|\(?0[1-9][0-9]{1,4}(?:\) ?|[ /-])[0-9]{5,8}|[6-9][0-9]{2}(?:(?:[ .-][0-9]{3}){2}|(?:[ .-][0-9]{2}){3}))(?![0-9.-]?[0-9])",
 }
-# Endings of addresses, and words that stand before personal data or other numbers.
-ENDINGS = "com|org|net|edu|gov|io|info|de|fr|es|it|uk|eu"
-CUES = "mail|contact|kontakt|correo|courriel|phone|tel|call|fax|mobile|handy|reach|write to"
-OTHERS = "isbn|order|invoice|version|serial|ticket|item|part no|page|="
+# Endings of addresses, the starts of card numbers and of phone numbers without
+# punctuation, and words that stand before personal data or before other numbers.
+LISTED = {
+    "email": r"(?:com|org|net|edu|gov|io|info|co|app|dev|eu|uk|de|at|ch|fr|be|es|it|pt|nl|pl|se|ca|us|mx|br|au)[)\]]?$",
+    "ip": _IP_PARTS,
+    "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))",
+    "phone": r"^(?:1?[2-9][0-9]{2}[2-9][0-9]{6}|0[1-9][0-9]{6,11}|[6-9][0-9]{8})$",
+}
+CUES = {
+    "email": "mail|contact|kontakt|correo|courriel|contacto|reach|write to|schreib|écri|escrib",
+    "ip": r"\bip\b|address|adresse|dirección|host|server|client|login|from|visitor",
+    "card": "card|visa|master|amex|karte|carte|tarjeta|credit|payment|paid with",
+    "phone": "phone|tel|call|fax|mobil|móvil|handy|portable|reach|appel|ruf|llam|whatsapp",
+}
+OTHERS = "isbn|order|invoice|version|serial|ticket|item|part no|page|build|release|rechnung|facture|factura|="
 CONTEXT = 24
 
 
 def _located(text: Column, pattern: str, present: Column) -> Column:
-    """The matches of a pattern with their code point ranges."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    pairs = F.zip_with(gaps, found, lambda gap, m: F.struct(gap.alias("gap"), m.alias("m")))
-    none = F.expr("CAST(array() AS array<struct<s:int,e:int,m:string>>)")
-
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        end = start + F.length(x["m"])
-        one = F.struct(start.alias("s"), end.alias("e"), x["m"].alias("m"))
-        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(one)).alias("out"))
-
-    whole = F.aggregate(F.filter(pairs, lambda x: x["m"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda acc: acc["out"])
-    return F.when(present, whole).otherwise(none)
+    """The matches of a pattern with their code point ranges and the text just before
+    each. The work is linear in the text, but for the sums over very many matches."""
+    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, m: F.struct(gap.alias("gap"), m.alias("m")))
+    place = lambda end, x: F.struct(
+        (end - F.length(x["m"])).alias("s"), end.alias("e"), x["m"].alias("m"), F.substring(x["gap"], -CONTEXT, CONTEXT).alias("before")
+    )
+    ends = lambda found: running_sums(F.transform(found, lambda x: F.length(x["gap"]) + F.length(x["m"])))
+    whole = let(F.filter(pieces, lambda x: x["m"].isNotNull()), lambda found: F.zip_with(ends(found), found, place))
+    return F.when(present, whole).otherwise(F.expr("CAST(array() AS array<struct<s:int,e:int,m:string,before:string>>)"))
 
 
 def _luhn(digits: Column) -> Column:
@@ -98,23 +112,21 @@ def _is(kind: str) -> Callable[[Column], Column]:
     return lambda x: x["kind"] == kind
 
 
-def _votes(text: Column, kind: str, by_rule: bool) -> Callable[[Column], Column]:
+def _votes(kind: str, by_rule: bool) -> Callable[[Column], Column]:
     """What the labelers say of a span (1 personal, -1 not, 0 nothing) and the
     features of the classifier."""
-    return lambda x: _vote(text, x, kind, by_rule)
+    return lambda x: _vote(x, kind, by_rule)
 
 
-def _vote(text: Column, x: Column, kind: str, by_rule: bool) -> Column:
-    before = F.lower(F.substring(text, F.greatest(F.lit(1), x["s"] + 1 - CONTEXT), F.least(F.lit(CONTEXT), x["s"])))
-    listed = (
-        F.when(F.lower(x["m"]).rlike(rf"(?:{ENDINGS})[)\]]?$"), 1).otherwise(-1)
-        if kind == "email"
-        else F.when(F.regexp_replace(x["m"], "[^0-9]", "").rlike("[2-9][0-9]{2}[2-9][0-9]{6}$"), 1).otherwise(-1)
-    )
-    context = F.when(before.rlike(CUES), 1).when(before.rlike(OTHERS), -1).otherwise(0)
+def _vote(x: Column, kind: str, by_rule: bool) -> Column:
+    before, plain = F.lower(x["before"]), F.regexp_replace(x["m"], "[^0-9]", "")
+    named = {"email": F.lower(x["m"]), "ip": F.btrim(F.regexp_replace(x["m"], "[^0-9]+", "."), F.lit("."))}.get(kind, plain)
+    listed = named.rlike(LISTED[kind])
+    listed = listed & F.length(plain).between(13, 19) & _luhn(plain) if kind == "card" else listed
+    context = F.when(before.rlike(OTHERS), -1).when(before.rlike(CUES[kind]), 1).otherwise(0)
     return F.struct(
         F.lit(kind).alias("kind"), x["s"].alias("s"), x["e"].alias("e"),
-        F.lit(int(by_rule)).alias("rule"), listed.alias("listed"), context.alias("context"),
+        F.lit(int(by_rule)).alias("rule"), F.when(listed, 1).otherwise(-1).alias("listed"), context.alias("context"),
         F.least(F.floor((x["e"] - x["s"]) / 8), F.lit(5)).cast("int").alias("length"),
         F.size(F.array_distinct(F.split(F.regexp_replace(x["m"], r"[\w]", ""), ""))).cast("int").alias("marks"),
     )
@@ -129,13 +141,13 @@ def propose(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select("*", *(_located(text, RULES[k], present[k]).alias(f"_{k}") for k in KINDS))
     rows = rows.select("doc_id", "text", *(F.filter(f"_{k}", _passes(k)).alias(k) for k in KINDS))
-    loose = {"email": text.rlike(r"[(\[](?:at|AT)[)\]]"), "phone": digit}
+    loose = {"email": text.rlike(r"[(\[](?:at|AT)[)\]]"), "ip": text.rlike(_DOT), "card": text.rlike("[0-9]{4}[._/][0-9]{4}[._/]"), "phone": digit}
     rows = rows.select("*", *(_located(text, p, loose[k]).alias(f"more_{k}") for k, p in PROPOSALS.items()))
     base = F.concat(*(F.transform(k, _span(k)) for k in KINDS))
     new = lambda x: ~F.exists("base", lambda b: (b["s"] < x["e"]) & (x["s"] < b["e"]))
     rows = rows.select("*", base.alias("base"))
-    proposed = [F.transform(k, _votes(text, k, True)) for k in PROPOSALS]
-    proposed += [F.transform(F.filter(f"more_{k}", new), _votes(text, k, False)) for k in PROPOSALS]
+    proposed = [F.transform(k, _votes(k, True)) for k in KINDS]
+    proposed += [F.transform(F.filter(f"more_{k}", new), _votes(k, False)) for k in KINDS]
     return rows.select("doc_id", "base", F.concat(*proposed).alias("proposed"))
 
 

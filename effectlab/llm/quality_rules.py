@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effectlab.llm.expressions import let
 from effectlab.session import materialize, materialize_counted
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -25,11 +26,6 @@ WINDOW = 3
 SAMPLE_ROWS = 2_000
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), lambda w: w != "")
 

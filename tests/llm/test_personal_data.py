@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+import time
 
 from effectlab.llm import personal_data as pd
 
@@ -58,6 +60,49 @@ def test_votes_add_spans_that_look_personal(spark):
     assert not rows[92].spans and not rows[70].spans
 
 
+def test_added_spans_of_all_kinds(spark):
+    """Contact and card data made up for the test, next to numbers of other kinds."""
+    rng = random.Random(5)
+    n = lambda k: "".join(rng.choice("23456789") for _ in range(k))
+
+    def card():
+        digits = "4" + n(14)
+        return next(digits + c for c in "0123456789" if valid("card", digits + c))
+
+    dotted = lambda x: ".".join(x[i : i + 4] for i in range(0, 16, 4))
+    plain = {
+        "email": lambda: f"mail jo{n(3)}@example.com", "ip": lambda: f"login from 10.{rng.randrange(200)}.7.{rng.randrange(200)}",
+        "card": lambda: f"paid with card {card()}", "phone": lambda: f"call +1 {n(3)} {n(3)} {n(4)}",
+    }
+    loose = {
+        "email": [lambda: f"mail jo{n(3)} (at) example (dot) com"], "ip": [lambda: f"login from 10[.]{rng.randrange(200)}[.]7[.]{rng.randrange(200)}"],
+        "card": [lambda: f"paid with card {dotted(card())}"],
+        "phone": [
+            lambda: f"call {n(3)}-{n(3)}-{n(4)}", lambda: f"appelez le 06 {n(2)} {n(2)} {n(2)} {n(2)}", lambda: f"Telefon 030/{n(7)}",
+            lambda: f"teléfono 6{n(2)} {n(3)} {n(3)}",
+        ],
+    }
+    others = [lambda: f"invoice 1{n(2)}-0{n(2)}-{n(4)}", lambda: f"order 1234_5678_{n(4)}_{n(4)}", lambda: f"version {n(1)}[.]{n(3)}[.]999[.]{n(3)}", lambda: f"page {n(3)} of {n(4)}"]
+    rows = [(k, f()) for k, f in plain.items() for _ in range(60)]
+    rows += [(k, f()) for k, own in loose.items() for f in own for _ in range(25)]
+    rows += [(None, f"{f()} is noted") for f in others for _ in range(25)]
+    docs = spark.createDataFrame([(i, t, "x", 1, "y") for i, (_, t) in enumerate(rows)], DOCS)
+    right = wrong = 0
+    for r in pd.find_personal_data(docs).collect():
+        kind, added = rows[r.doc_id][0], [x.kind for x in r.spans if x not in r.base]
+        right += added == [kind]
+        wrong += bool(added) and added != [kind]
+    assert right >= 0.9 * 25 * 7 and wrong <= 0.05 * right
+
+
+def test_time_is_linear_in_long_texts(spark):
+    texts = ["12 345 6789, " * 400_000, "jo@example.com 10.0.0.1 " * 40_000]
+    begun = time.monotonic()
+    rows = pd.find_personal_data(spark.createDataFrame([(i, t, "x", 1, "y") for i, t in enumerate(texts)], DOCS)).collect()
+    assert sorted(len(r.base) for r in rows) == [0, 80_000]
+    assert time.monotonic() - begun < 60
+
+
 def test_reliable_labelers_are_told_from_poor_ones():
     patterns = [((1, 1, 1), 400), ((1, 1, -1), 380), ((-1, -1, 1), 410), ((-1, -1, -1), 390), ((1, -1, 1), 20), ((-1, 1, -1), 20)]
     belief = pd.reliabilities(patterns)
