@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.llm.components import connected
-from effectlab.session import materialize, materialize_counted, shuffle_partitions
+from effectlab.session import materialize, shuffle_partitions
 
 MIN_COSINE = 0.95
 SAMPLE = 10_000
@@ -199,24 +199,23 @@ def link_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     (other rows linked directly), ``component_id`` (smallest id reachable) and
     ``kept`` (whether it is that one).
 
-    Null, empty and zero vectors, those with null or non-finite components, and
-    those of another size than most link with nothing. Equal vectors are compared
-    once and count as often as they occur.
+    Null, empty and zero vectors and those with null or non-finite components link with
+    nothing. Vectors of different sizes don't link with each other; codes are learned
+    and pairs sought within each size. Equal vectors are compared once and count as
+    often as they occur.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = rows.filter(sound & F.col("vec_id").isNotNull())
-    size = usable.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    alone = lambda df: df.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if size is None:
-        return alone(rows)
-    usable = usable.filter(F.size("embedding") == size.d)
-    classes, n = materialize_counted(
+    classes = materialize(
         usable.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")).select("rep", "copies", "embedding")
     )
-    sample = classes.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).select("embedding").toArrow()
-    codes = learn_codes(_unit(sample["embedding"].combine_chunks()), n, cosine)
-    links = materialize(_links(classes, codes, cosine))
+    links = vectors.sparkSession.createDataFrame([], "rep long, links long, root long")
+    for size in classes.groupBy(F.size("embedding").alias("d")).count().filter("count > 1").collect():
+        own = classes.filter(F.size("embedding") == size.d)
+        sample = own.orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).select("embedding").toArrow()
+        codes = learn_codes(_unit(sample["embedding"].combine_chunks()), size["count"], cosine)
+        links = links.union(materialize(_links(own, codes, cosine)))
     groups = connected(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     found = classes.join(links.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")
     found = found.select(

@@ -69,3 +69,15 @@ def test_pairs_from_the_threshold_on_meet_however_many_vectors(n, shift):
 def test_no_vectors(spark):
     assert vector_links.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     assert vector_links.link_vectors(spark.createDataFrame([(1, None, "x", 1)], VECTORS)).count() == 1
+
+
+def test_vectors_link_within_each_size(spark):
+    rng, rows, expected = np.random.default_rng(6), [], {}
+    for first, size in ((0, 32), (1_000, 12), (2_000, 2)):
+        base = rng.normal(size=(80, size))
+        vectors = np.concatenate([base, base[:40] + rng.normal(size=(40, size)) * 0.02]).astype("f4")
+        ids = list(range(first, first + len(vectors)))
+        rows += [(i, v.tolist(), "x", 1) for i, v in zip(ids, vectors)]
+        expected |= brute(ids, vectors)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    assert found == expected
