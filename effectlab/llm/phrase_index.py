@@ -25,37 +25,58 @@ POSITION_BITS = 24
 NEAR_TERMS, NEAR_SPAN = 5, 60
 ITEM_BLOCK_BYTES = 32_000_000
 
-INDEX_SCHEMA = "block long, keys array<bigint>, lengths array<int>, terms binary, ends binary, positions binary"
+OVERLAP = 2 * NEAR_SPAN  # words that blocks of one text share
 
+# Blocks that continue a long text name the one it begins in and the words before them.
+INDEX_SCHEMA = "block long, owner long, offset int, keys array<bigint>, lengths array<int>, terms binary, ends binary, positions binary"
 
-def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Index every word of every whole text into the new folder ``path``. A null
-    text has no words; a repeated row is a document of its own."""
+
+def _parts(per_text: np.ndarray, most: int) -> Iterator[tuple[int, int, int, int]]:
+    """Texts (first and last, exclusive) and their words that fit into one block. If
+    they don't, each text has blocks of its own, and a very long one has several, which
+    share enough words for every passage to lie in one of them whole."""
+    if per_text.sum() + len(per_text) <= most:
+        yield 0, len(per_text), 0, int(per_text.sum())
+        return
+    ends = np.cumsum(per_text)
+    for text, (end, n) in enumerate(zip(ends.tolist(), per_text.tolist())):
+        for at in range(end - n, max(end - OVERLAP, end - n + 1), most - 1 - OVERLAP):
+            yield text, text + 1, at, min(at + most - 1, end)
+
+
+def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", most: int = 1 << POSITION_BITS) -> None:
+    """Index every word of every whole text into the new folder ``path``, up to ``most``
+    words in a block. A null text has no words; a repeated row is a document of its own."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, end in batches_of(batch.column(1)):
                 words = words_of(batch.column(1).slice(start, end - start))
-                if len(words.hash) + end - start >= 1 << POSITION_BITS:
-                    raise ValueError("a text has more words than a block of the index can hold")
-                # A free position after each document keeps phrases inside it.
-                place = (np.arange(len(words.hash)) + words.text).astype(np.uint64)
-                low = np.uint64((1 << POSITION_BITS) - 1)
-                order = np.sort((words.hash & ~low) | place)
-                terms, first = np.unique(order & ~low, return_index=True)
-                positions = (order & low).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "block": pa.array([block], pa.int64()),
-                        "keys": pa.array([batch.column(0).slice(start, end - start).to_pylist()], pa.list_(pa.int64())),
-                        "lengths": pa.array([words.per_text.tolist()], pa.list_(pa.int32())),
-                        "terms": pa.array([terms.astype("<u8").tobytes()], pa.binary()),
-                        "ends": pa.array([np.append(first[1:], len(order)).astype("<u4").tobytes()], pa.binary()),
-                        "positions": pa.array([positions.tobytes()], pa.binary()),
-                    }
-                )
-                block += 1
+                keys, begins = batch.column(0).slice(start, end - start).to_pylist(), np.cumsum(words.per_text) - words.per_text
+                for text, last, a, b in _parts(words.per_text, most):
+                    offset = a - int(begins[text])
+                    if not offset:
+                        owner = block
+                    # A free position after each document keeps phrases inside it.
+                    place = (np.arange(b - a) + words.text[a:b] - text).astype(np.uint64)
+                    low = np.uint64((1 << POSITION_BITS) - 1)
+                    order = np.sort((words.hash[a:b] & ~low) | place)
+                    terms, first = np.unique(order & ~low, return_index=True)
+                    positions = (order & low).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "block": pa.array([block], pa.int64()),
+                            "owner": pa.array([owner], pa.int64()),
+                            "offset": pa.array([offset], pa.int32()),
+                            "keys": pa.array([keys[text:last]], pa.list_(pa.int64())),
+                            "lengths": pa.array([words.per_text[text:last].tolist()], pa.list_(pa.int32())),
+                            "terms": pa.array([terms.astype("<u8").tobytes()], pa.binary()),
+                            "ends": pa.array([np.append(first[1:], len(order)).astype("<u4").tobytes()], pa.binary()),
+                            "positions": pa.array([positions.tobytes()], pa.binary()),
+                        }
+                    )
+                    block += 1
 
     docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(blocks, INDEX_SCHEMA).write.parquet(path)
 
@@ -196,10 +217,10 @@ def search_index(index: DataFrame, items: DataFrame, id_col: str = "item_id", te
                     spans, items, near = sent.value.search(Postings(row))
                     docs = sorted(spans.keys() | near.keys())
                     listed = lambda by: [sorted(x for x in by.get(d, ()) if x is not None) for d in docs]
-                    ranges = [[{"start": a, "end": b} for a, b in _merged(spans.get(d, []))] for d in docs]
+                    ranges = [[{"start": a + row["offset"], "end": b + row["offset"]} for a, b in _merged(spans.get(d, []))] for d in docs]
                     yield pa.RecordBatch.from_pydict(
                         {
-                            "block": pa.array([row["block"]] * len(docs), pa.int64()),
+                            "block": pa.array([row["owner"]] * len(docs), pa.int64()),
                             "place": pa.array(docs, pa.int32()),
                             "spans": pa.array(ranges, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                             "items": pa.array(listed(items), pa.list_(pa.string())),
@@ -211,7 +232,7 @@ def search_index(index: DataFrame, items: DataFrame, id_col: str = "item_id", te
             matches, "block long, place int, spans array<struct<start:int,end:int>>, items array<string>, near array<string>"
         )
         found = own if found is None else found.unionByName(own)
-    docs = index.select("block", F.posexplode(F.arrays_zip("keys", "lengths")).alias("place", "doc"))
+    docs = index.filter("owner = block").select("block", F.posexplode(F.arrays_zip("keys", "lengths")).alias("place", "doc"))
     docs = docs.select("block", "place", F.col("doc.keys").alias("doc_id"), F.col("doc.lengths").cast("long").alias("n_words"))
     if found is None:
         none = "array()"

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pytest
@@ -69,3 +70,21 @@ def test_items_in_several_blocks(spark, monkeypatch):
     items = spark.createDataFrame([(k, t, "x") for k, t in PASSAGES], ITEMS)
     found = phrase_index.contamination(docs, items).collect()
     assert sorted((r.doc_id, ",".join(r["items"])) for r in found) == [(k, s) for k, _, _, _, s in brute(CASES[:8], PASSAGES)]
+
+
+@pytest.mark.parametrize("most", [200, 300, 1_000])
+def test_long_texts_lie_in_several_blocks(spark, tmp_path, most):
+    rng = random.Random(most)
+    words = [f"w{rng.randrange(9_000)}" for _ in range(2_500)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "short text"), (3, None), (4, " ".join(words[:150]))], "doc_id long, text string").coalesce(1)
+    items = [(str(a), " ".join(words[a : a + 30])) for a in range(0, 2_470, 45)]
+    phrase_index.write_index(docs, str(tmp_path / "split"), most=most)
+    phrase_index.write_index(docs, str(tmp_path / "whole"))
+    assert spark.read.parquet(str(tmp_path / "split")).count() > 3
+    found = []
+    for name in ("split", "whole"):
+        index = spark.read.schema(phrase_index.INDEX_SCHEMA).parquet(str(tmp_path / name))
+        rows = phrase_index.search_index(index, spark.createDataFrame(items, "item_id string, text string")).collect()
+        covered = lambda r: {i for s in r.spans for i in range(s.start, s.end)}
+        found.append({r.doc_id: (r.n_words, covered(r), r["items"]) for r in rows})
+    assert found[0] == found[1] and len(found[0][1][2]) == len(items)
