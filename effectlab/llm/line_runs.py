@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from effectlab.llm.expressions import unused
 from effectlab.session import materialize, shuffle_partitions
 
 MIN_WORDS = 10
@@ -98,23 +99,26 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int = COMMON_DOCS) -> DataFrame:
     """``docs`` without the lines of repeated runs, with the counts ``n_lines``
-    and ``n_removed``. All rows stay, even if no line is left (the text is then
-    empty). Null texts stay null and have no lines. Rows with equal id and text
-    count as one document, so none of them is a copy of another.
+    and ``n_removed`` (with an underscore added if ``docs`` has such a column). All
+    rows stay, even if no line is left (the text is then empty). Null texts stay null
+    and have no lines. Rows with a null id stay whole, and nothing counts as a copy of
+    them. Rows with equal id and text count as one document, so none of them is a copy
+    of another.
     """
+    key, version, gone = (unused(docs, c) for c in ("_id", "_version", "_removed"))
     rows = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     removed = repeated_lines(rows, min_words, common_docs).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("removed").alias("_removed")
+        F.col("doc_id").alias(key), F.col("version").alias(version), F.col("removed").alias(gone)
     )
-    same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version"))
+    same = (docs["doc_id"] == F.col(key)) & (F.xxhash64(docs["text"]) == F.col(version))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(lines, lambda _, i: ~F.array_contains(gone, i))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(removed, same, "left")
     return joined.select(
         *(text.alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).alias("n_removed"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias(unused(docs, "n_lines")),
+        F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)).alias(unused(docs, "n_removed")),
     )
 
 

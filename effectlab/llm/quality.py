@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.llm.words import batches_of, text_bytes, words_of
+from effectlab.session import materialize
 
 BUCKETS, DIM = 1 << 16, 8
 NGRAMS = (3, 4)
@@ -116,31 +117,32 @@ def held_out(id_col: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Train on up to ``SAMPLE_ROWS`` labelled rows, of up to ``SAMPLE_BYTES``
-    together, that are not held out. They are taken in the order of a hash of
-    their ids; rows with a null label don't count."""
+def fit(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
+    """Train on up to ``SAMPLE_ROWS`` labelled rows that are not held out. They are
+    taken in the order of a hash of their ids; rows with a null label don't count. A
+    text that would take the sample over ``sample_bytes`` is passed over, so a very long
+    one doesn't keep out those after it."""
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
     known = known.filter(~held_out() & F.col("quality").isin(0, 1)).dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    order = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")
-    sizes = rows.select(order.alias("o"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n")).orderBy("o").collect()
-    total, last = 0, None
-    for r in sizes:
-        total += r.n
-        if total > SAMPLE_BYTES and last is not None:
-            break
-        last = r.o
-    if last is None:
+    order = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", F.xxhash64("text").alias("t"))
+    sample = materialize(rows.select("text", "quality", order.alias("o"), F.monotonically_increasing_id().alias("row")))
+    sizes = sample.select("row", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n")).orderBy(sample["o"]).limit(SAMPLE_ROWS)
+    total, taken = 0, []
+    for r in sizes.collect():
+        if total + r.n <= sample_bytes:
+            total += r.n
+            taken.append(r.row)
+    if not taken:
         return train([], [])
-    kept = rows.filter(order <= F.struct(F.lit(last.h).alias("h"), F.lit(last.doc_id).alias("doc_id")))
-    found = kept.select("doc_id", "text", "quality").toPandas().sort_values("doc_id")
+    found = sample.filter(F.col("row").isin(taken)).orderBy("o").select("text", "quality").toPandas()
     return train(found["text"].tolist(), found["quality"].tolist())
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with the column ``quality_score``; only ``text`` is read for it."""
+def score(docs: DataFrame, model: Model, name: str = "quality_score") -> DataFrame:
+    """``docs`` with the column ``name``, which replaces one of that name; only ``text``
+    is read for it."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -148,7 +150,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         parts = [sent.value.scores(texts.slice(a, b - a)) for a, b in batches_of(texts, SCORED_BYTES)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
-    return docs.withColumn("quality_score", scored("text"))
+    return docs.withColumn(name, scored("text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,3 +39,16 @@ def test_rows_with_null_and_repeated_ids(spark, tmp_path):
     spark.createDataFrame([("1", text("leak"))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = table([(None, "a"), (None, "leak"), (1, "b"), (1, "leak")])
     assert left(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == [(0, "a"), (1, "b")]
+
+
+def test_extra_columns_come_through_unchanged(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["n_lines", "n_removed", "row_key", "quality_score", "_id", "_removed", "print", "component_id", "version"]
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        own = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in names})
+        left = stage(spark, own, folder)
+        assert left.columns == own.columns, name
+        rows = left.select("doc_id", *names).collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names), name
+    assert corpus_pipeline.pack_windows(spark, own, folder).count() > 0

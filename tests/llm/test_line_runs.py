@@ -25,7 +25,7 @@ def brute(docs, least):
 
 def run(spark, docs, least):
     table = spark.createDataFrame([(k, t, "x", 1, 2, 3) for k, t in docs], DOCS).repartition(3)
-    return remove_repeated_lines(table.drop("n_lines"), least).collect()
+    return remove_repeated_lines(table, least).collect()
 
 
 @pytest.mark.parametrize("least", [1, 4, 10])
@@ -35,7 +35,7 @@ def test_removed_lines_equal_brute_force(spark, least):
     docs = [(k, "\n".join(rng.choice(pool) if rng.random() < 0.85 else f"own {k} {i}" for i in range(rng.randrange(1, 14)))) for k in range(40)]
     docs += [(100, docs[3][1]), (101, docs[3][1] + "\nmore"), (102, None), (103, ""), (104, "\n\n"), (105, "long " * 50_000)]
     expected = brute(docs, least)
-    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in run(spark, docs, least)}
+    found = {r.doc_id: (r.text, r.n_lines_, r.n_removed) for r in run(spark, docs, least)}
     assert found.pop(102) == (None, 0, 0)
     assert found == expected
 
