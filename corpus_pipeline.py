@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.llm import line_runs, packing, phrase_index, quality, simhash
+from effectlab.llm.expressions import unused
 from effectlab.session import materialize
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, as ids can be null or repeated. It is
-    written, so that every later read finds the same keys."""
-    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique key and the name of its column, as ids can be null or
+    repeated. It is written, so that every later read finds the same keys."""
+    key = unused(docs, "row_key")
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = quality.score(docs, quality.fit(docs, labels))
-    return scored.filter(F.col("quality_score") >= quality.THRESHOLD).select(docs.columns)
+    name = unused(docs, "quality_score")
+    scored = quality.score(docs, quality.fit(docs, labels), name)
+    return scored.filter(F.col(name) >= quality.THRESHOLD).select(docs.columns)
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,19 +40,19 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and
     one row of it. Null ids come last."""
-    rows = _keyed(docs)
-    groups = simhash.near_duplicates(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
-    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(place).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows, key = _keyed(docs)
+    groups = simhash.near_duplicates(rows, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(key).alias("key"))
+    first = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(place).alias("first"))
+    return rows.join(first.select(F.col("first.key").alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    rows = _keyed(docs)
-    found = phrase_index.contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
-    leaks = found.filter(F.size("spans") > 0).select(F.col("doc_id").alias("row_key"))
-    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
+    rows, key = _keyed(docs)
+    found = phrase_index.contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=key)
+    leaks = found.filter(F.size("spans") > 0).select(F.col("doc_id").alias(key))
+    return rows.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
