@@ -3,8 +3,8 @@
 A table of distances to reference fingerprints (pivots) rules out pairs: by the
 triangle inequality, fingerprints that differ in at most ``k`` bits have distances
 to every pivot that differ by at most ``k``. Survivors are verified bit by bit.
-Pairs are only looked for among fingerprints that agree in two of four quarters,
-which holds for any pair within two bits.
+Pairs are only looked for among fingerprints that agree in all but two of a number of
+parts, which holds for any pair within two bits.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 PIVOTS = 16
-# Larger buckets are searched through shared neighbours instead of pairs.
-BUCKET = 32
+BUCKET = 32  # fingerprints; larger buckets are divided by comparing more bits
+PARTS = (4, 6, 16)  # into which fingerprints are cut for one round after the other
 
 
 def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
@@ -72,44 +72,42 @@ def _distance(a: Column | str, b: Column | str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b) if isinstance(b, str) else b))
 
 
+def _masks(parts: int, bits: int) -> list[int]:
+    """Masks that each leave out ``bits`` of ``parts`` parts of a fingerprint. Two
+    fingerprints within ``bits`` bits agree under at least one of them."""
+    ends = [64 * i // parts for i in range(parts + 1)]
+    own = [(1 << b) - (1 << a) for a, b in zip(ends, ends[1:])]
+    return [int(np.uint64(((1 << 64) - 1) ^ sum(left)).astype(np.int64)) for left in combinations(own, bits)]
+
+
 def close_pairs(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
-    """Links (``a``, ``b``) between the different fingerprints in column ``print``
-    such that linked and only linked ones are connected within ``bits`` (at most
-    2) bits, directly or over other links.
-
-    Fingerprints are put into buckets by two of their quarters. In a bucket of up
-    to ``BUCKET``, pairs pass the pivot table and are verified. The fingerprints
-    of larger buckets meet at shared neighbours: two of them differ in at most two
-    bits if and only if some value is within one bit of both.
+    """Pairs (``a``, ``b``) of different fingerprints in column ``print`` that differ in
+    at most ``bits`` (at most 2) bits.
+
+    Fingerprints that agree under a mask share a bucket. There the pivot table rules out
+    pairs, and survivors are verified. Fingerprints of buckets with more than ``BUCKET``
+    are dealt out again under more and longer masks; the last ones leave out eight bits,
+    so no bucket holds more than 256.
     """
     if not 0 <= bits <= MAX_BITS:
         raise ValueError("the maximum distance must be 0, 1 or 2 bits")
-    quarters = [F.shiftrightunsigned("print", 16 * q).bitwiseAND(0xFFFF) for q in range(4)]
-    keys = [
-        F.struct(F.lit(k).alias("k"), (quarters[i] * 65_536 + quarters[j]).alias("v"))
-        for k, (i, j) in enumerate(combinations(range(4), 2))
-    ]
-    prints = prints.select("print").distinct()
-    keyed = prints.select("print", F.explode(F.array(*keys)).alias("key"))
-    shared = keyed.groupBy("key").count().filter("count > 1")
-    met = materialize(keyed.join(shared, "key"))
-
     table = [_distance("print", F.lit(p)).cast("byte").alias(f"p{i}") for i, p in enumerate(pivots())]
-    small = met.filter(F.col("count") <= BUCKET).select("key", "print", *table)
     near = reduce(lambda x, y: x & y, [F.abs(F.col(f"x.p{i}") - F.col(f"y.p{i}")) <= bits for i in range(PIVOTS)])
-    pairs = small.alias("x").join(small.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.print") < F.col("y.print")) & near)
-    pairs = pairs.select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).filter(_distance("a", "b") <= bits)
-
-    large = met.filter(F.col("count") > BUCKET).select("print").distinct()
-    flips = [F.col("print")] + [F.col("print").bitwiseXOR(F.lit(int(np.uint64(1 << i).astype(np.int64)))) for i in range(64)]
-    if bits < 2:  # then one of the two is the shared value itself
-        around = large.select("print", F.explode(F.array(*flips[: 1 + 64 * bits])).alias("a"))
-        through = around.join(large.select(F.col("print").alias("a")), "a").filter("print != a").select("a", F.col("print").alias("b"))
-    else:
-        around = large.select("print", F.explode(F.array(*flips)).alias("value"))
-        hubs = around.groupBy("value").agg(F.min("print").alias("a"), F.collect_list("print").alias("all")).filter(F.size("all") > 1)
-        through = hubs.select("a", F.explode("all").alias("b")).filter("a != b")
-    return pairs.union(through).distinct()
+    rest, found = prints.select("print").distinct(), []
+    for parts in PARTS:
+        masks = enumerate(_masks(parts, bits))
+        keys = [F.struct(F.lit(k).alias("k"), F.col("print").bitwiseAND(F.lit(mask)).alias("v")) for k, mask in masks]
+        keyed = rest.select("print", F.explode(F.array(*keys)).alias("key"))
+        shared = keyed.groupBy("key").count().filter("count > 1")
+        met = materialize(keyed.join(shared, "key"))
+        settled = met if parts == PARTS[-1] else met.filter(F.col("count") <= BUCKET)
+        own = settled.select("key", "print", *table)
+        pairs = own.alias("x").join(own.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.print") < F.col("y.print")) & near)
+        found.append(pairs.select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).filter(_distance("a", "b") <= bits))
+        rest = met.filter(F.col("count") > BUCKET).select("print").distinct()
+        if rest.isEmpty():
+            break
+    return reduce(DataFrame.union, found).distinct()
 
 
 def near_duplicates(
