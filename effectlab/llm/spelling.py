@@ -7,8 +7,9 @@ the trie with a budget of one surplus and one deficit, and compares the words th
 reaches letter by letter.
 
 The counts of the first groups name the subtrees that are dealt out to tasks. Each
-word is kept in one of them and looked up in all that its budget reaches. Subtrees with
-many words are divided further, so no task follows the size of the vocabulary.
+word is kept in one of them and looked up in all that its budget reaches. The larger the
+vocabulary, the more groups name a subtree. Subtrees that stay large are divided among
+several tasks, so no task follows the size of the vocabulary.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from effectlab.session import materialize, shuffle_partitions
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 MIN_LETTERS, MIN_COUNT, RATIO = 5, 3, 2
 GROUPS = 12  # a letter's group is its code point modulo this
-TOP = 3  # groups whose counts name a subtree
-SUBTREE = 20_000  # words; larger ones are divided
+TOPS = range(3, 9)  # how many groups can name a subtree
+SUBTREE = 10_000  # words; larger ones are divided
 LEAF = 16  # words from which on a branch is divided by further groups
 PART = ("subtree", "i", "j")
+WIDTH = 24  # letters up to which words are compared as arrays
 HELD = 1_000_000  # distinct words that a task counts before it hands them on
 
 
@@ -81,10 +83,28 @@ def one_edit(a: str, b: str) -> bool:
     return a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
 
-def _ends(words: list[str]) -> np.ndarray:
-    """The first two letters of each word, and its last two."""
-    ends = "".join([(w[:2] + w[-2:]).ljust(4, "\0") for w in words])
-    return np.frombuffer(ends.encode("utf-32-le"), "<u4").view("<u8").reshape(-1, 2)
+class Letters:
+    """Words as rows of code points, from the front and from the back."""
+
+    def __init__(self, words: list[str]):
+        self.words, self.size = words, np.fromiter(map(len, words), np.int64, len(words))
+        self.front, self.back = (
+            np.array(list(x), f"<U{WIDTH}").view("<u4").reshape(-1, WIDTH) for x in (words, (w[::-1] for w in words))
+        )
+        # One edit leaves the first two or the last two letters as they are.
+        self.ends = np.stack([np.ascontiguousarray(x[:, :2]).view("<u8")[:, 0] for x in (self.front, self.back)], axis=1)
+
+    def one_edit(self, own: np.ndarray, other: Letters, its: np.ndarray) -> np.ndarray:
+        """``one_edit`` of the pairs of ``own`` places here and ``its`` places there."""
+        n, m = self.size[own], other.size[its]
+        shared = []
+        for x, y in ((self.front, other.front), (self.back, other.back)):
+            differ = x[own] != y[its]
+            shared.append(np.minimum(np.where(differ.any(axis=1), differ.argmax(axis=1), WIDTH), np.minimum(n, m)))
+        found = (abs(n - m) <= 1) & (shared[0] + shared[1] >= np.maximum(n, m) - 1) & ((n != m) | (shared[0] < n))
+        for i in np.flatnonzero(np.maximum(n, m) > WIDTH):
+            found[i] = one_edit(self.words[own[i]], other.words[its[i]])
+        return found
 
 
 class CountTrie:
@@ -92,20 +112,18 @@ class CountTrie:
 
     def __init__(self, words: list[str]):
         counts = letter_counts(words)
-        order = np.lexsort(counts.T[::-1])
-        self.words = [words[i] for i in order]
-        self._order, self._counts, self._ends = order, counts[order], _ends(self.words)
+        self._order = np.lexsort(counts.T[::-1])
+        self._counts, self._kept = counts[self._order], Letters([words[i] for i in self._order])
 
     def near(self, queries: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a word that are one edit apart, by their places in
         the lists given."""
-        self._queries, self._wanted, self._query_ends = queries, letter_counts(queries), _ends(queries)
-        self._found: list[tuple[int, int]] = []
-        if self.words and queries:
-            spent = np.zeros((2, len(queries)), np.int32)
-            self._descend(0, len(self.words), 0, np.arange(len(queries)), spent)
-        pairs = np.array(self._found, np.int64).reshape(-1, 2)
-        return pairs[:, 0], self._order[pairs[:, 1]]
+        self._asked, self._wanted = Letters(queries), letter_counts(queries)
+        self._found = [np.zeros((2, 0), np.int64)]
+        if len(self._order) and queries:
+            self._descend(0, len(self._order), 0, np.arange(len(queries)), np.zeros((2, len(queries)), np.int32))
+        q, w = np.concatenate(self._found, axis=1)
+        return q, self._order[w]
 
     def _descend(self, low: int, high: int, level: int, queries: np.ndarray, spent: np.ndarray) -> None:
         """Depth-first search below a node for all queries that reach it. ``spent``
@@ -123,44 +141,75 @@ class CountTrie:
 
     def _verify(self, low: int, high: int, level: int, queries: np.ndarray, spent: np.ndarray) -> None:
         if high - low > LEAF:
-            candidates = self._by_halves(low, high, queries)
+            q, w = np.array(list(self._by_halves(low, high, queries)), np.int64).reshape(-1, 2).T
         else:
             more = self._counts[low:high, level:] - self._wanted[queries, None, level:]
             fits = np.maximum(more, 0).sum(axis=2) + spent[0, :, None] <= 1
             fits &= np.maximum(-more, 0).sum(axis=2) + spent[1, :, None] <= 1
-            # One edit leaves the first two or the last two letters as they are.
-            fits &= (self._query_ends[queries, None] == self._ends[low:high]).any(axis=2)
+            fits &= (self._asked.ends[queries, None] == self._kept.ends[low:high]).any(axis=2)
             q, w = np.nonzero(fits)
-            candidates = zip(queries[q].tolist(), (w + low).tolist())
-        self._found += [(q, w) for q, w in candidates if one_edit(self._queries[q], self.words[w])]
+            q, w = queries[q], w + low
+        near = self._asked.one_edit(q, self._kept, w)
+        self._found.append(np.stack([q[near], w[near]]))
 
     def _by_halves(self, low: int, high: int, queries: np.ndarray) -> Iterator[tuple[int, int]]:
         """Candidates among many words with the same counts, which have one length:
         one edit leaves the first half or the last half as it is."""
-        half = max(1, (len(self.words[low]) - 1) // 2)
+        words = self._kept.words
+        half = max(1, (len(words[low]) - 1) // 2)
         heads: dict[str, list[int]] = {}
         tails: dict[str, list[int]] = {}
         for w in range(low, high):
-            heads.setdefault(self.words[w][:half], []).append(w)
-            tails.setdefault(self.words[w][-half:], []).append(w)
+            heads.setdefault(words[w][:half], []).append(w)
+            tails.setdefault(words[w][-half:], []).append(w)
         for q in queries.tolist():
-            word = self._queries[q]
+            word = self._asked.words[q]
             for w in {*heads.get(word[:half], ()), *tails.get(word[-half:], ())}:
                 yield q, w
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _steps(top: int) -> list[np.ndarray]:
+    """The changes of the first ``top`` counts that the budget allows."""
+    unit = np.eye(top, dtype=np.int64)
+    return [np.zeros(top, np.int64), *unit, *-unit, *(a - b for a in unit for b in unit if (a != b).any())]
+
+
+def _names(counts: np.ndarray) -> np.ndarray:
+    """A number for each row of counts. Rows that one budget reaches never share one;
+    others may if words have very many letters of a kind, which does no harm."""
+    return counts @ np.array([1 << 7 * i for i in range(counts.shape[1])])
+
+
+def _choose_top(words: DataFrame) -> int:
+    """The number of groups to name subtrees by, so that the fewest copies of words
+    are dealt out."""
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = letter_counts(batch.column(0).to_pylist()).astype(np.int64)
+            for top in TOPS:
+                names, n = np.unique(_names(counts[:, :top]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([top] * len(n), pa.int32()), pa.array(names), pa.array(n)], ["top", "subtree", "n"])
+
+    found = words.select("word").mapInArrow(sizes, "top int, subtree long, n long").groupBy("top", "subtree").agg(F.sum("n").alias("n"))
+    copies = found.groupBy("top").agg(F.sum(F.col("n") * F.ceil(F.col("n") / SUBTREE)).alias("n")).collect()
+    return min(((r.n * len(_steps(r.top)), r.top) for r in copies), default=(0, TOPS[0]))[1]
+
+
+def _deal(words: DataFrame, top: int) -> DataFrame:
     """Each word once to keep, and once for every subtree to look it up in."""
-    unit = np.eye(TOP, dtype=np.int64)
-    steps = [np.zeros(TOP, np.int64), *unit, *-unit, *(a - b for a in unit for b in unit if (a != b).any())]
-    for batch in batches:
-        counts = letter_counts(batch.column(0).to_pylist())[:, :TOP].astype(np.int64)
-        for query, step in chain([(False, steps[0])], ((True, s) for s in steps)):
-            to = counts + step
-            real = (to >= 0).all(axis=1)
-            key = to[real] @ np.array([1 << 20 * i for i in range(TOP)])
-            columns = [c.filter(pa.array(real)) for c in batch.columns]
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array([query] * len(key), pa.bool_()), *columns], ["subtree", "query", "word", "n"])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = _steps(top)
+        for batch in batches:
+            counts = letter_counts(batch.column(0).to_pylist())[:, :top].astype(np.int64)
+            for query, step in chain([(False, steps[0])], ((True, s) for s in steps)):
+                to = counts + step
+                real = (to >= 0).all(axis=1)
+                columns = [pa.array(_names(to[real])), pa.array([query] * int(real.sum()), pa.bool_()), *(c.filter(pa.array(real)) for c in batch.columns)]
+                yield pa.RecordBatch.from_arrays(columns, ["subtree", "query", "word", "n"])
+
+    return words.mapInArrow(dealt, "subtree long, query boolean, word string, n long")
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +250,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     words one edit away, and ``near``, the most frequent of them with its count (a
     struct of ``form`` and ``n``, the first in order if several are as frequent)."""
     words = materialize(vocabulary.select("word", "n"))
-    dealt = words.mapInArrow(_subtrees, "subtree long, query boolean, word string, n long")
+    dealt = _deal(words, _choose_top(words))
     parts = dealt.filter("NOT query").groupBy("subtree").agg(F.ceil(F.count(F.lit(1)) / SUBTREE).cast("int").alias("parts"))
     dealt = dealt.join(parts, "subtree").withColumn("own", F.pmod(F.xxhash64("word"), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
