@@ -57,8 +57,7 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         split = spec.get("pre_tokenizer") or {}
-        own = [re.escape(t["content"]) for t in spec.get("added_tokens") or []]
-        self._uncut = re.compile("|".join([_INNER_SPACE.pattern, *own]))
+        self._own = [t["content"] for t in spec.get("added_tokens") or []]
         self._by_chunk = (
             split.get("type") == "ByteLevel"
             and not split.get("add_prefix_space")
@@ -66,7 +65,10 @@ class TextEncoder:
             and not spec.get("normalizer")
         )
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
+    def _whole(self, texts: list[str], own: bool = True) -> list[bytes]:
+        """The library's ids of texts. Without ``own``, it needn't look for strings that
+        are tokens of their own, which is faster."""
+        self._tokenizer.encode_special_tokens = not own
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([self._packed[i] for i in e.ids]) for e in found]
 
@@ -98,7 +100,7 @@ class TextEncoder:
                 known[c] = ids
             else:
                 rest.append(c)
-        for c, ids in zip(rest, self._whole([lead + c for c in rest])):
+        for c, ids in zip(rest, self._whole([lead + c for c in rest], own=False)):
             known[c] = ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -108,7 +110,7 @@ class TextEncoder:
         if len(self._spaced) > self._remember:
             self._spaced.clear()
             self._first.clear()
-        parts = [None if self._uncut.search(t) else t.split(" ") for t in texts]
+        parts = [None if _INNER_SPACE.search(t) or any(x in t for x in self._own) else t.split(" ") for t in texts]
         cut = [p for p in parts if p]
         self._learn(self._first, {p[0] for p in cut}, "")
         first, spaced = self._first, self._spaced
