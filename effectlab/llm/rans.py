@@ -20,6 +20,7 @@ _WORD = np.uint64(32)
 _SHIFT = np.uint64(SCALE)
 _LIMIT = np.uint64(63 - SCALE)
 _MASK = np.uint64((1 << SCALE) - 1)
+_LISTED = 1 << 22  # ids below it are looked up in a list of places, others are searched
 
 
 class Table:
@@ -46,12 +47,20 @@ class Table:
             left += take
         return cls(symbols, freqs)
 
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """The place of each id among the symbols."""
+        if not len(ids) or self.symbols[-1] >= _LISTED:
+            return np.searchsorted(self.symbols, ids)
+        places = np.zeros(int(self.symbols[-1]) + 1, np.uint32)
+        places[self.symbols] = np.arange(len(self.symbols), dtype=np.uint32)
+        return places[ids]
+
 
 def encode(ids: np.ndarray, table: Table) -> list[dict]:
     """The segments of a block, first to last. Each is decodable by itself:
     ``n`` ids, the lanes' ``states``, the stream of ``words`` and the ``crc32``
     of the ids."""
-    index = np.searchsorted(table.symbols, ids)
+    index = table.places(ids)
     segments = []
     for start in range(0, len(ids), LANES * STEPS):
         part = index[start : start + LANES * STEPS]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -12,7 +13,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A space between two white-space characters (or before the text's end) belongs
 # to a longer white-space token, so the text cannot be cut there.
-_INNER_SPACE = re.compile(r"(?<=\s) (?=\s|\Z)")
+_INNER_SPACE = re.compile(r" (?=\s|\Z)(?<=\s )")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -34,6 +35,17 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + n) for n, b in enumerate(rest)}
 
 
+class _Chunks(dict):
+    """The ids of chunks, worked out when a chunk is first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self._find = find
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = self._find(chunk)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
@@ -48,9 +60,9 @@ class TextEncoder:
     def __init__(self, path: str, remember: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._remember = remember
-        self._first: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {"": b""}
+        self._pieces = _Chunks(self._piece)
+        self._first = _Chunks(lambda chunk: self._chunk("", chunk))
+        self._spaced = _Chunks(lambda chunk: self._chunk(" ", chunk))
         self._letters = _byte_letters()
         self._model = self._tokenizer.model
         self._packed = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
@@ -80,52 +92,35 @@ class TextEncoder:
             text = text.encode().decode("latin-1").translate(self._letters)
         return b"".join([self._packed[t.id] for t in self._model.tokenize(text)])
 
-    def _punctuation(self, marks: str) -> bytes:
-        if marks not in self._marks:
-            self._marks[marks] = self._piece(marks)
-        return self._marks[marks]
-
-    def _learn(self, known: dict[str, bytes], chunks: set[str], lead: str) -> None:
-        rest = []
-        for c in chunks:
-            if c in known:
-                continue
-            if m := _WORD.fullmatch(c):
-                word, marks, below, more = m.groups()
-                ids = self._piece(lead + word) + self._punctuation(marks)
-                if below:
-                    if below not in self._first:
-                        self._first[below] = self._piece(below)
-                    ids += self._punctuation("\n") + self._first[below] + self._punctuation(more)
-                known[c] = ids
-            else:
-                rest.append(c)
-        for c, ids in zip(rest, self._whole([lead + c for c in rest], own=False)):
-            known[c] = ids
+    def _chunk(self, lead: str, chunk: str) -> bytes:
+        """The ids of a chunk without spaces that follows ``lead``."""
+        if not (m := _WORD.fullmatch(chunk)):
+            return self._whole([lead + chunk], own=False)[0]
+        word, marks, below, more = m.groups()
+        pieces = self._pieces
+        ids = pieces[lead + word]
+        if marks:
+            ids += pieces[marks]
+        if below:
+            ids += pieces["\n"] + pieces[below]
+            if more:
+                ids += pieces[more]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
         if not self._by_chunk:
             return self._whole(texts)
-        if len(self._spaced) > self._remember:
-            self._spaced.clear()
-            self._first.clear()
-        parts = [None if _INNER_SPACE.search(t) or any(x in t for x in self._own) else t.split(" ") for t in texts]
-        cut = [p for p in parts if p]
-        self._learn(self._first, {p[0] for p in cut}, "")
-        first, spaced = self._first, self._spaced
-        chunks: set[str] = set()
-        for p in cut:
-            chunks.update(p[1:])
-        self._learn(spaced, chunks, " ")
-        whole = iter(self._whole([t for t, p in zip(texts, parts) if p is None]))
         out = []
-        for p in parts:
-            if p is None:
-                out.append(next(whole))
-            else:
-                head = first[p[0]]
-                out.append(head + b"".join(map(spaced.__getitem__, p[1:])))
+        for text in texts:
+            if _INNER_SPACE.search(text) or any(x in text for x in self._own):
+                out += self._whole([text])
+                continue
+            if len(self._spaced) > self._remember:
+                for known in (self._spaced, self._first, self._pieces):
+                    known.clear()
+            first, *rest = text.split(" ")
+            out.append(self._first[first] + b"".join(map(self._spaced.__getitem__, rest)))
         return out
 
 
