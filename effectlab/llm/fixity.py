@@ -16,12 +16,15 @@ from effectlab.session import materialize
 
 FANOUT_BITS = 4
 FILE_BITS = 12  # records of 4,096 neighbouring ids form an archive file
+URL_BITS = 40  # size of the ids made from urls
 
 
 def archive_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
     """Web pages as response records in WARC format: ``record_id`` and ``record``
-    (bytes). A null url or body is written as an empty one; a null id becomes -1."""
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1))
+    (bytes). A null url or body is written as an empty one. Pages without an id get a
+    negative one that follows from their url, so that damage to each is located."""
+    by_url = -1 - F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(url_col), F.lit(""))), 64 - URL_BITS)
+    key = F.coalesce(F.col(id_col).cast("long"), by_url)
     body = F.coalesce(F.col(body_col), F.lit("")).cast("binary")
     head = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), key.cast("string"),
@@ -43,7 +46,7 @@ def hash_tree(records: DataFrame) -> tuple[DataFrame, int]:
     start = F.coalesce(F.sum("size").over(before), F.lit(0))
     digest = F.sha2(F.concat_ws(",", F.col("n").cast("string"), "digests"), 256)
     nodes = materialize(leaves.select(F.lit(0).alias("level"), F.col("record_id").alias("slot"), start.alias("start"), "size", digest.alias("digest")))
-    most = nodes.agg(F.max("slot")).first()[0] or 0
+    most = nodes.agg(F.max(F.greatest("slot", F.bitwise_not("slot")))).first()[0] or 0
     top = -(-int(most).bit_length() // FANOUT_BITS)
     whole = below = nodes
     for level in range(1, top + 1):

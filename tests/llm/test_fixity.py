@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 
 from effectlab.llm import fixity
@@ -30,3 +33,22 @@ def test_damage_is_located(spark):
 def test_equal_copies_have_no_damage(spark, pages):
     assert fixity.audit(archive(spark, pages), archive(spark, pages[::-1])).count() == 0
     assert fixity.audit(archive(spark, pages), archive(spark, [])).count() == len({p[0] for p in pages})
+
+
+def test_damage_equals_a_comparison_of_all_records(spark):
+    rng = random.Random(4)
+    pages = [(rng.choice([None, rng.randrange(9_000), rng.randrange(1 << 45)]), f"u{i}", f"page {i}") for i in range(400)]
+    pages += rng.sample(pages, 20)
+    copy = [(k, u, h + "!" * (rng.random() < 0.1)) for k, u, h in pages if rng.random() > 0.05] + [(None, "new", None), (77_777, "new", "")]
+    ours, theirs = archive(spark, pages), archive(spark, copy)
+
+    def records(table):
+        found = defaultdict(list)
+        for r in table.collect():
+            found[r.record_id].append(bytes(r.record))
+        return {k: sorted(v) for k, v in found.items()}
+
+    a, b = records(ours), records(theirs)
+    assert len(a) == len({(k, u if k is None else None) for k, u, _ in pages})
+    expected = {k: "missing" if k not in b else "added" if k not in a else "altered" for k in a.keys() | b.keys() if a.get(k) != b.get(k)}
+    assert {r.record_id: r.damage for r in fixity.audit(ours, theirs).collect()} == expected
