@@ -21,6 +21,7 @@ from effectlab.session import materialize, shuffle_partitions
 
 MIN_WORDS = 10
 COMMON_DOCS = 50  # documents that hold a short line, from which on it is removed
+MOST = 10_000  # keys with more than this part of all rows are fewer than that
 # Scripts written without spaces; two of their characters count as a word.
 UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
 
@@ -36,25 +37,43 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "version", "pos", F.xxhash64("line").alias("r0"), words.alias("words"), blank.alias("blank"))
 
 
+def _look_up(rows: DataFrame, table: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``rows`` with the column ``value`` that ``table`` holds for their ``keys``, null if
+    it has none or the last key is null. ``often`` in the table says how many rows hold
+    the keys. Fewer than ``MOST`` keys can each be held by more than a ``MOST``-th of
+    the rows: these are broadcast, and their rows are spread over all tasks."""
+    table = materialize(table)
+    total = table.agg(F.sum("often")).first()[0] or 0
+    named = lambda side: [F.col(k).alias(f"{side}_{k}") for k in keys] + [F.col(value).alias(f"{side}_value")]
+    common, rest = table.filter(F.col("often") * MOST > total).select(named("_c")), table.select(named("_t"))
+    *others, last = keys
+    found = rows.join(F.broadcast(common), [F.col(k) == F.col(f"_c_{k}") for k in keys], "left")
+    open_key = F.col(last).isNotNull() & F.col("_c_value").isNull()
+    found = found.withColumn("_key", F.when(open_key, F.col(last)).otherwise(F.xxhash64("doc_id", "pos")))
+    same = [F.col(k) == F.col(f"_t_{k}") for k in others] + [F.col("_key") == F.col(f"_t_{last}")]
+    held = F.when(F.col(last).isNotNull(), F.coalesce("_c_value", "_t_value"))
+    return found.join(rest, same, "left").select(*rows.columns, held.alias(value))
+
+
 def _double(suffixes: DataFrame, k: int) -> DataFrame:
     """Add the ranks ``r{k+1}`` by twice as many lines as ``r{k}``."""
     run = Window.partitionBy("doc_id", "version", "run").orderBy("pos")
     paired = suffixes.withColumn("after", F.lead(f"r{k}", 1 << k).over(run))
-    pairs = paired.filter("after IS NOT NULL").select(f"r{k}", "after").distinct()
+    pairs = paired.filter("after IS NOT NULL").groupBy(f"r{k}", "after").agg(F.count(F.lit(1)).alias("often"))
     ordered = pairs.repartitionByRange(shuffle_partitions(suffixes.sparkSession), f"r{k}", "after")
-    ranks = materialize(
-        ordered.sortWithinPartitions(f"r{k}", "after").withColumn(f"r{k + 1}", F.monotonically_increasing_id())
-    )
-    return materialize(paired.join(ranks, [f"r{k}", "after"], "left").drop("after"))
+    ranks = ordered.sortWithinPartitions(f"r{k}", "after").withColumn(f"r{k + 1}", F.monotonically_increasing_id())
+    return materialize(_look_up(paired, ranks, [f"r{k}", "after"], f"r{k + 1}").drop("after"))
 
 
 def _common_lines(lines: DataFrame, min_words: int, common_docs: int) -> DataFrame:
     """The places of short lines held by ``common_docs`` documents or more, but for
     the first place of each."""
     short = lines.filter((F.col("words") < min_words) & ~F.col("blank")).select("r0", "doc_id", "version", "pos")
-    held = short.groupBy("r0", "doc_id", "version").agg(F.min("pos").alias("pos"))
-    first = held.groupBy("r0").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = short.join(first.filter(F.col("n") >= common_docs), "r0").filter(F.struct("doc_id", "pos") > F.col("first"))
+    held = short.groupBy("r0", "doc_id", "version").agg(F.min("pos").alias("pos"), F.count(F.lit(1)).alias("rows"))
+    first = held.groupBy("r0").agg(
+        F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"), F.sum("rows").alias("often")
+    )
+    copies = _look_up(short, first.filter(F.col("n") >= common_docs), ["r0"], "first").filter(F.struct("doc_id", "pos") > F.col("first"))
     return copies.select("doc_id", "version", "pos")
 
 
@@ -67,8 +86,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int
     smaller id, or further up in the same one.
     """
     lines = _lines(docs)
-    often = lines.groupBy("r0").count().filter("count > 1").select("r0")
-    lines = lines.join(often, "r0").distinct()
+    often = lines.groupBy("r0").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
+    lines = _look_up(lines, often, ["r0"], "often").filter("often IS NOT NULL").drop("often").distinct()
     by_place = Window.partitionBy("doc_id", "version").orderBy("pos")
     suffixes = materialize(lines.withColumn("run", F.col("pos") - F.row_number().over(by_place)))
     common = _common_lines(suffixes, min_words, common_docs)
@@ -89,11 +108,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int
         fits = last.isNotNull() & (words >= min_words) & short
         runs.append(F.when(fits, F.struct(F.lit(m).alias("m"), F.col(f"r{k}").alias("head"), rest.alias("rest"))))
     found = suffixes.select("doc_id", "version", "pos", F.array_compact(F.array(*runs)).alias("runs"))
-    found = materialize(found.select("doc_id", "version", "pos", F.explode("runs").alias("key")))
+    found = materialize(found.select("doc_id", "version", "pos", F.explode("runs").alias("key")).select("doc_id", "version", "pos", "key.*"))
     place = F.struct("doc_id", "pos")
-    first = found.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    copies = found.join(first, "key").filter(place > F.col("first"))
-    covered = copies.select("doc_id", "version", F.explode(F.sequence("pos", F.col("pos") + F.col("key.m") - 1)).alias("pos"))
+    run = ["m", "head", "rest"]
+    first = found.groupBy(run).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("often")).filter("often > 1")
+    copies = _look_up(found, first, run, "first").filter(place > F.col("first"))
+    covered = copies.select("doc_id", "version", F.explode(F.sequence("pos", F.col("pos") + F.col("m") - 1)).alias("pos"))
     return covered.union(common).groupBy("doc_id", "version").agg(F.collect_set("pos").alias("removed"))
 
 

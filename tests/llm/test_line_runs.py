@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from effectlab.llm import line_runs
 from effectlab.llm.line_runs import remove_repeated_lines
 
 DOCS = "doc_id long, text string, n_lines string, removed long, pos int, version int"
@@ -28,8 +29,9 @@ def run(spark, docs, least):
     return remove_repeated_lines(table, least).collect()
 
 
-@pytest.mark.parametrize("least", [1, 4, 10])
-def test_removed_lines_equal_brute_force(spark, least):
+@pytest.mark.parametrize("least, most", [(1, 10_000), (4, 20), (10, 10_000), (10, 1)])
+def test_removed_lines_equal_brute_force(spark, monkeypatch, least, most):
+    monkeypatch.setattr(line_runs, "MOST", most)
     rng = random.Random(least)
     pool = [" ".join(f"w{rng.randrange(99)}" for _ in range(rng.randrange(1, 7))) for _ in range(12)] + [""]
     docs = [(k, "\n".join(rng.choice(pool) if rng.random() < 0.85 else f"own {k} {i}" for i in range(rng.randrange(1, 14)))) for k in range(40)]
