@@ -92,8 +92,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int
     suffixes = materialize(lines.withColumn("run", F.col("pos") - F.row_number().over(by_place)))
     common = _common_lines(suffixes, min_words, common_docs)
     suffixes = suffixes.drop("blank")
-    levels = (min_words - 1).bit_length() if min_words > 1 else 0
-    for k in range(levels):
+    # The shortest runs that count have up to ``min_words`` lines; two overlapping
+    # stretches of the largest power of two within that describe each of them.
+    for k in range(min_words.bit_length() - 1):
         suffixes = _double(suffixes, k)
 
     # Runs that lose their first or last line fall short: longer ones consist of them.
